@@ -8,10 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cpus: str | int = "*", shuffle_partitions: int = 8, app: str = "cohortlens") -> SparkSession:
-    """A local session with the settings this library is tested under."""
+def local_session(
+    cpus: str | int = "*", shuffle_partitions: int = 8, app: str = "cohortlens", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A local session with the settings this library is tested under.
+
+    ``checkpoint_dir`` is used only when the environment names no checkpoint folder;
+    the setting is static, so it can only be given before the session starts.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cpus}]")
+        builder.master(f"local[{cpus}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -40,7 +49,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     base = tempfile.mkdtemp(prefix="cohortlens-")
-    spark.conf.set("spark.checkpoint.dir", base)
     spark.sparkContext.setCheckpointDir(base)
     return base
 

@@ -12,11 +12,10 @@ TABLES = [
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    s = local_session(cpus=4, shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = str(tmp_path_factory.mktemp("checkpoints"))
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+    s = local_session(cpus=4, shuffle_partitions=8,
+                      checkpoint_dir=str(tmp_path_factory.mktemp("checkpoints")))
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
