@@ -222,3 +222,17 @@ def age_band(age, bands=AGE_BANDS) -> Column:
             cond = cond & (age <= hi)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
+
+
+def overlap_counts(left: DataFrame, right: DataFrame, key: str = "id", group: str = "grp") -> DataFrame:
+    """Keys found on both sides, only on the left or only on the right, counted per
+    the left side's ``group``. Each side has one row per key; nulls never match."""
+    lk = left.select(F.col(key).alias("_lk"), F.col(group).alias(group)).filter(F.col("_lk").isNotNull())
+    rk = right.select(F.col(key).alias("_rk")).filter(F.col("_rk").isNotNull())
+    j = lk.join(rk, F.col("_lk") == F.col("_rk"), "full_outer")
+    side = (
+        F.when(F.col("_lk").isNotNull() & F.col("_rk").isNotNull(), F.lit("both"))
+        .when(F.col("_lk").isNotNull(), F.lit("scans only"))
+        .otherwise(F.lit("visits only"))
+    )
+    return j.groupBy(side.alias("side"), F.col(group)).agg(F.count(F.lit(1)).alias("subjects"))

@@ -241,3 +241,17 @@ def examples_per_group(tags: DataFrame, k: int = 10) -> DataFrame:
     key = F.when(F.col("outcome").isin("TP", "FP"), -F.col("prob")).otherwise(F.col("prob"))
     top = top_per_group(rows.withColumn("_k", key), ["model", "outcome"], [F.col("_k"), F.col("id")], k)
     return top.select("model", "outcome", F.col("position").cast("int"), "id", "prob")
+
+
+def label_audit(current: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Stored truth of each prediction against the cohort label of the same id and
+    source: ``agrees``, ``disagrees`` or ``not in cohort``. The cohort has one row
+    per (id, dataset)."""
+    labels = cohort.select("id", "dataset", F.col("label").alias("cohort_label"))
+    j = current.select("model", "dataset", "id", "y_true").join(labels, ["id", "dataset"], "left")
+    status = (
+        F.when(F.col("cohort_label").isNull(), F.lit("not in cohort"))
+        .when(F.col("cohort_label") == F.col("y_true"), F.lit("agrees"))
+        .otherwise(F.lit("disagrees"))
+    )
+    return j.select("model", "dataset", "id", "y_true", "cohort_label", status.alias("status"))

@@ -1,12 +1,12 @@
 """Order-dependent operators that stay distributed.
 
 A window with no partition key (or a few large ones) runs in a single task. The
-operators here avoid that: rows are first cut into value-range buckets whose
-bounds come from an approximate quantile sketch, each bucket is ordered on its
-own, and bucket offsets come from a small per-bucket total table. Exact ranks
-and running sums result, with work spread over ``groups x buckets`` tasks.
-Repeated keys are collapsed to one row with a count before ordering, so a value
-held by a large share of rows costs one row, not a hot partition.
+operators here avoid that. Running sums cut rows into value-range buckets whose
+bounds come from an approximate quantile sketch, order each bucket on its own,
+and add bucket offsets from a small per-bucket total table; repeated keys are
+collapsed to one row with a count first, so a value held by a large share of
+rows costs one row. Ranks range-partition on the full order and add per-task
+offsets. Exact results follow, with work spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.session import cut_lineage
+
 DEFAULT_BUCKETS = 64
 
 
@@ -71,22 +73,47 @@ def row_rank(
     key: Column,
     tiebreak: list[Column],
     name: str = "rank",
-    n_buckets: int = DEFAULT_BUCKETS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Zero-based position of every row within its group, ordered by numeric ``key``
-    ascending and then ``tiebreak``; ranks are 0..n-1 without gaps.
-
-    The rank is the number of rows with a smaller key (from prefix sums over the
-    distinct keys) plus the position among rows sharing the key.
+    ascending (nulls first) and then ``tiebreak``; ranks are 0..n-1 without gaps.
+
+    Rows are range-partitioned on the whole order (group, key, tiebreak), so a
+    group or a single key value holding a large share of all rows is spread over
+    many tasks instead of landing in one. Each task sorts its range and numbers
+    its rows; a count per (task, group) then gives every range its offset within
+    the group. That table has at most one row per task and group boundary, so only
+    it, never a raw row, is ordered across tasks. The numbered rows are
+    checkpointed once (an eager job) before the counts are taken.
     """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_key", key.cast("double"))
-    counts = keyed.groupBy(*group_cols, "_key").agg(F.count(F.lit(1)).alias("_n"))
-    before = prefix_sums(counts, list(group_cols), "_key", ["_n"], n_buckets).drop("_n")
-    tie_w = Window.partitionBy(*group_cols, "_key").orderBy(*tiebreak)
-    return (
-        keyed.join(before, [*group_cols, "_key"])
-        .withColumn(name, F.col("before__n") + F.row_number().over(tie_w) - 1)
-        .drop("_key", "before__n")
+    order = [*[F.col(g).asc_nulls_first() for g in group_cols], F.col("_key").asc_nulls_first(), *tiebreak]
+    ranged = (
+        keyed.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_pid", F.shiftright("_mid", 33))
+    )
+    # The numbering depends on how rows fell into tasks, so it is materialized
+    # once in the shared checkpoint folder; the per-task counts and the rows then
+    # read the same numbers even if a task is recomputed after an executor loss.
+    ranged = cut_lineage(ranged.drop("_key"))
+    runs = ranged.groupBy("_pid", *group_cols).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0")
+    )
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    runs = runs.select("_pid", "_m0", "_off", *[F.col(g).alias(f"_g_{g}") for g in group_cols])
+    if not group_cols:
+        runs = F.broadcast(runs)  # one row per task of the range shuffle
+    cond = F.col("_pid") == F.col("_rpid")
+    for g in group_cols:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    out = ranged.join(runs.withColumnRenamed("_pid", "_rpid"), cond)
+    return out.withColumn(name, F.col("_off") + F.col("_mid") - F.col("_m0")).drop(
+        "_mid", "_pid", "_rpid", "_m0", "_off", *[f"_g_{g}" for g in group_cols]
     )
 
 

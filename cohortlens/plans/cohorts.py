@@ -34,9 +34,19 @@ def baseline_cohort(spark: SparkSession, data_dir: str, out: str | None = None)
     return df
 
 
-def visit_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every subject visit, with the number of distinct versions."""
-    return C.visit_snapshot(read_table(spark, data_dir, "clinical_visits"))
+def visit_snapshot(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Current version of every subject visit, upserted into a visit table.
+
+    Repeated exports and later corrections merge into one row per (rid, viscode),
+    with the number of distinct versions. The snapshot is upserted into the
+    versioned Parquet table ``table`` (default: a new table under the checkpoint
+    root) and the stored version is returned, so a rerun with the same input
+    stores the same rows again.
+    """
+    from cohortlens.session import scratch_path
+
+    path = upsert_visit_snapshot(spark, data_dir, table or scratch_path(spark, "visit-table"))
+    return spark.read.parquet(path).select(*C.SNAPSHOT_COLUMNS)
 
 
 def upsert_visit_snapshot(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -47,7 +57,7 @@ def upsert_visit_snapshot(spark: SparkSession, data_dir: str, table: str) -> str
     """
     from cohortlens.operators.tables import latest_version, next_version
 
-    incoming = visit_snapshot(spark, data_dir)
+    incoming = C.visit_snapshot(read_table(spark, data_dir, "clinical_visits"))
     current_path = latest_version(spark, table)
     merged = incoming if current_path is None else C.merge_snapshots(spark.read.parquet(current_path), incoming)
     target = next_version(spark, table)
@@ -65,6 +75,17 @@ def cohort_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.union_cohorts(session_cohort(spark, data_dir), scan_cohort(spark, data_dir))
 
 
+def cohort_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan-cohort subjects and visit-export subjects matched by id: how many are in
+    both, only in the scan cohort or only in the visit export, per scan diagnosis group
+    (null for subjects only in the visits)."""
+    scans = scan_cohort(spark, data_dir).select("id", "grp")
+    visits = read_table(spark, data_dir, "clinical_visits").groupBy(F.col("ptid").alias("id")).agg(
+        F.count(F.lit(1)).alias("visit_rows")
+    )
+    return C.overlap_counts(scans, visits)
+
+
 def age_subcohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and impaired sessions per contiguous age band of the session cohort."""
     df = session_cohort(spark, data_dir).withColumn("band", C.age_band("age"))
@@ -184,3 +205,13 @@ SELECT dataset, CAST(floor(age / 10) * 10 AS INTEGER) AS decade, count(*) AS n,
   (count(*) FILTER (WHERE label = 1)) / count(*) AS share
 FROM u GROUP BY 1, 2
 """
+
+COHORT_OVERLAP_SQL = f"""
+WITH a AS (SELECT id, grp FROM ({SCAN_COHORT_SQL})),
+v AS (SELECT ptid AS id FROM clinical_visits GROUP BY ptid)
+SELECT CASE WHEN a.id IS NOT NULL AND v.id IS NOT NULL THEN 'both'
+            WHEN a.id IS NOT NULL THEN 'scans only' ELSE 'visits only' END AS side,
+  a.grp, count(*) AS subjects
+FROM a FULL OUTER JOIN v ON a.id = v.id
+GROUP BY 1, 2
+"""

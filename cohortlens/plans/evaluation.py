@@ -20,6 +20,16 @@ def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.current_scores(read_table(spark, data_dir, "model_scores"))
 
 
+def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current prediction's stored truth checked against the subject's cohort label.
+
+    ``status`` is ``agrees`` or ``disagrees`` for ids in the combined cohort of the
+    same source, and ``not in cohort`` otherwise; disagreements point at labels
+    attached to the wrong rows.
+    """
+    return E.label_audit(current_scores(spark, data_dir), cohort_union(spark, data_dir))
+
+
 def outcome_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current prediction tagged TP, FP, TN or FN at the 0.5 threshold."""
     return E.outcome_tags(current_scores(spark, data_dir))
@@ -272,3 +282,10 @@ l AS (SELECT run_id, epoch AS last_epoch, accuracy AS last_accuracy, val_accurac
   SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY epoch DESC) AS rn FROM e) WHERE rn = 1)
 SELECT * FROM b JOIN l USING (run_id)
 """
+
+LABEL_AUDIT_SQL = f"""
+WITH c AS ({CURRENT_SCORES_SQL}), u AS ({COHORT_UNION_SQL})
+SELECT c.model, c.dataset, c.id, c.y_true, u.label AS cohort_label,
+  CASE WHEN u.label IS NULL THEN 'not in cohort' WHEN u.label = c.y_true THEN 'agrees' ELSE 'disagrees' END AS status
+FROM c LEFT JOIN u ON c.id = u.id AND c.dataset = u.dataset
+"""

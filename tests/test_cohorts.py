@@ -74,3 +74,26 @@ def test_biomarker_tokens(spark):
     df = spark.createDataFrame([("<8",), (">120",), ("23.5",), (" 7 ",), ("",), ("abc",), (None,)], "p string")
     got = [r[0] for r in df.select(censored_to_null(F.col("p"), ["<8", ">120"])).collect()]
     assert got == [None, None, 23.5, 7.0, None, None, None]
+
+
+def test_visit_snapshot_rerun_changes_nothing(spark, odd, tmp_path):
+    table = str(tmp_path / "visit-table")
+    a = P.visit_snapshot(spark, odd, table)
+    b = P.visit_snapshot(spark, odd, table)
+    assert a.count() == b.count() == a.select("rid", "viscode").distinct().count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_cohort_overlap_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(P.cohort_overlap(spark, d), d, P.COHORT_OVERLAP_SQL)
+
+
+def test_overlap_counts_edge_cases(spark):
+    from cohortlens.operators.cohort import overlap_counts
+
+    left = spark.createDataFrame([("a", "AD"), ("b", "CN"), (None, "CN")], "id string, grp string")
+    right = spark.createDataFrame([("a",), ("c",), (None,)], "id string")
+    got = {(r["side"], r["grp"]): r["subjects"] for r in overlap_counts(left, right).collect()}
+    assert got == {("both", "AD"): 1, ("scans only", "CN"): 1, ("visits only", None): 1}

@@ -89,3 +89,22 @@ def test_append_metrics_once(spark, medium, tmp_path):
     V.run_history(spark, medium, table)
     n = duck(medium, V.RUN_HISTORY_SQL).shape[0]
     assert spark.read.parquet(table).count() == n
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_label_audit_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(V.label_audit(spark, d), d, V.LABEL_AUDIT_SQL)
+
+
+def test_label_audit_statuses(spark):
+    from cohortlens.operators.evaluate import label_audit
+
+    current = spark.createDataFrame(
+        [("a", "m", "X", 0.9, 1), ("b", "m", "X", 0.1, 1), ("c", "m", "X", 0.4, 0), ("a", "m", "Y", 0.2, 0)],
+        "id string, model string, dataset string, prob double, y_true int",
+    )
+    cohort = spark.createDataFrame([("a", "X", 1), ("b", "X", 0)], "id string, dataset string, label int")
+    got = {(r["id"], r["dataset"]): r["status"] for r in label_audit(current, cohort).collect()}
+    assert got == {("a", "X"): "agrees", ("b", "X"): "disagrees", ("c", "X"): "not in cohort",
+                   ("a", "Y"): "not in cohort"}
