@@ -7,31 +7,50 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import cohort as C
 from cohortlens.sources.sinks import write_table
+from cohortlens.session import output_path
 from cohortlens.sources.tables import read_table
 
 
+def session_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled session cohort as a plan (nothing written)."""
+    return C.clean_sessions(read_table(spark, data_dir, "mri_sessions"))
+
+
+def scan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled scan cohort as a plan (nothing written)."""
+    return C.clean_scans(read_table(spark, data_dir, "scan_catalog"))
+
+
+def baseline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled baseline-visit cohort as a plan (nothing written)."""
+    return C.baseline_visits(read_table(spark, data_dir, "clinical_visits"))
+
+
+def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
 def session_cohort(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Clean, filter and label the cross-sectional MRI sessions into the modelling cohort."""
-    df = C.clean_sessions(read_table(spark, data_dir, "mri_sessions"))
-    if out:
-        write_table(df, out)
-    return df
+    """Clean, filter and label the cross-sectional MRI sessions into the modelling cohort.
+
+    Sessions are read with a declared schema; rows with a null or malformed id are
+    rejected. The cohort is written as a Parquet table to ``out`` (default: the
+    output folder) and returned as stored.
+    """
+    return _stored(spark, session_rows(spark, data_dir), out or output_path(spark, "session_cohort"))
 
 
 def scan_cohort(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """One labelled brain-mask scan per subject of the scan catalog, AD and CN only."""
-    df = C.clean_scans(read_table(spark, data_dir, "scan_catalog"))
-    if out:
-        write_table(df, out)
-    return df
+    """One labelled brain-mask scan per subject of the scan catalog, AD and CN only,
+    written as a table to ``out`` (default: the output folder) and returned as stored."""
+    return _stored(spark, scan_rows(spark, data_dir), out or output_path(spark, "scan_cohort"))
 
 
 def baseline_cohort(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Labelled baseline visits of first-phase subjects, unused columns dropped."""
-    df = C.baseline_visits(read_table(spark, data_dir, "clinical_visits"))
-    if out:
-        write_table(df, out)
-    return df
+    """Labelled baseline visits of first-phase subjects, unused columns dropped,
+    written as a table to ``out`` (default: the output folder) and returned as stored."""
+    return _stored(spark, baseline_rows(spark, data_dir), out or output_path(spark, "baseline_cohort"))
 
 
 def visit_snapshot(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -39,13 +58,10 @@ def visit_snapshot(spark: SparkSession, data_dir: str, table: str | None = None)
 
     Repeated exports and later corrections merge into one row per (rid, viscode),
     with the number of distinct versions. The snapshot is upserted into the
-    versioned Parquet table ``table`` (default: a new table under the checkpoint
-    root) and the stored version is returned, so a rerun with the same input
+    versioned Parquet table ``table`` (default: the output folder) and the stored version is returned, so a rerun with the same input
     stores the same rows again.
     """
-    from cohortlens.session import scratch_path
-
-    path = upsert_visit_snapshot(spark, data_dir, table or scratch_path(spark, "visit-table"))
+    path = upsert_visit_snapshot(spark, data_dir, table or output_path(spark, "visit_table"))
     return spark.read.parquet(path).select(*C.SNAPSHOT_COLUMNS)
 
 
@@ -72,14 +88,14 @@ def biomarker_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session and scan cohorts stacked into one table of ids, labels and source."""
-    return C.union_cohorts(session_cohort(spark, data_dir), scan_cohort(spark, data_dir))
+    return C.union_cohorts(session_rows(spark, data_dir), scan_rows(spark, data_dir))
 
 
 def cohort_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan-cohort subjects and visit-export subjects matched by id: how many are in
     both, only in the scan cohort or only in the visit export, per scan diagnosis group
     (null for subjects only in the visits)."""
-    scans = scan_cohort(spark, data_dir).select("id", "grp")
+    scans = scan_rows(spark, data_dir).select("id", "grp")
     visits = read_table(spark, data_dir, "clinical_visits").groupBy(F.col("ptid").alias("id")).agg(
         F.count(F.lit(1)).alias("visit_rows")
     )
@@ -88,7 +104,7 @@ def cohort_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_subcohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions and impaired sessions per contiguous age band of the session cohort."""
-    df = session_cohort(spark, data_dir).withColumn("band", C.age_band("age"))
+    df = session_rows(spark, data_dir).withColumn("band", C.age_band("age"))
     return df.groupBy("band").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("label").cast("long").alias("impaired"),

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortlens.operators import evaluate as E
 from cohortlens.operators import history as H
 from cohortlens.operators.ordering import exact_sample
-from cohortlens.plans.cohorts import COHORT_UNION_SQL, SESSION_COHORT_SQL, cohort_union, session_cohort
+from cohortlens.plans.cohorts import COHORT_UNION_SQL, SESSION_COHORT_SQL, cohort_union, session_rows
+from cohortlens.session import output_path
 from cohortlens.sources.tables import read_table
 
 IMAGE_MODEL = "cnn_three_view"
@@ -89,7 +90,7 @@ def examples_per_group(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 42) -> DataFrame:
     """Exactly n cohort sessions chosen reproducibly from a seed."""
-    return exact_sample(session_cohort(spark, data_dir).select("id", "age", "label"), n, seed, ["id"])
+    return exact_sample(session_rows(spark, data_dir).select("id", "age", "label"), n, seed, ["id"])
 
 
 def _epochs(spark, data_dir):
@@ -99,12 +100,11 @@ def _epochs(spark, data_dir):
 def run_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Per-epoch metrics of every run in long form, resumed runs merged.
 
-    With ``table``, the rows not yet stored are appended to that
-    (run, step, metric, value) table.
+    Rows not yet stored are appended to the (run, step, metric, value) table
+    ``table`` (default: the output folder's run table), so a rerun adds nothing.
     """
     df = H.long_metrics(_epochs(spark, data_dir))
-    if table:
-        H.append_new_metrics(spark, df, table)
+    H.append_new_metrics(spark, df, table or output_path(spark, "run_history"))
     return df
 
 

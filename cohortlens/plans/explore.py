@@ -11,8 +11,8 @@ from cohortlens.plans.cohorts import (
     COHORT_UNION_SQL,
     SESSION_COHORT_SQL,
     cohort_union,
-    session_cohort,
-    baseline_cohort,
+    session_rows,
+    baseline_rows,
 )
 from cohortlens.sources.tables import SCHEMAS, read_table
 from pyspark.sql import types as T
@@ -51,7 +51,7 @@ def describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age range and mean age of the session cohort and of its impaired and healthy subsets."""
-    df = session_cohort(spark, data_dir)
+    df = session_rows(spark, data_dir)
     subsets = [("all", F.lit(True)), ("impaired", F.col("label") == 1), ("healthy", F.col("label") == 0)]
     wide = df.agg(*[
         e
@@ -113,17 +113,17 @@ def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort sessions per education level and label, in long form."""
-    return session_cohort(spark, data_dir).groupBy("educ", "label").agg(F.count_distinct("id").alias("sessions"))
+    return session_rows(spark, data_dir).groupBy("educ", "label").agg(F.count_distinct("id").alias("sessions"))
 
 
 def conditional_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Healthy-control sessions at each education level of the session cohort."""
-    return session_cohort(spark, data_dir).groupBy("educ").agg(F.count_if(F.col("grp") == "CN").alias("controls"))
+    return session_rows(spark, data_dir).groupBy("educ").agg(F.count_if(F.col("grp") == "CN").alias("controls"))
 
 
 def ratio_to_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per education level, sessions of each diagnosis group per healthy control."""
-    return ST.ratio_to_control(session_cohort(spark, data_dir), "educ", "grp")
+    return ST.ratio_to_control(session_rows(spark, data_dir), "educ", "grp")
 
 
 def shares_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +134,12 @@ def shares_within_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_mean_sd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population sd of age and brain measures per diagnosis group."""
-    return ST.group_mean_sd(session_cohort(spark, data_dir), "grp", SESSION_MEASURES)
+    return ST.group_mean_sd(session_rows(spark, data_dir), "grp", SESSION_MEASURES)
 
 
 def group_mean_ci(spark: SparkSession, data_dir: str, replicates: int = 1000, seed: int = 7) -> DataFrame:
     """Baseline group means of nine clinical measures with 95% bootstrap intervals."""
-    return ST.bootstrap_mean_ci(baseline_cohort(spark, data_dir), "label", "id", BASELINE_MEASURES, replicates, seed)
+    return ST.bootstrap_mean_ci(baseline_rows(spark, data_dir), "label", "id", BASELINE_MEASURES, replicates, seed)
 
 
 def histogram(
@@ -157,7 +157,7 @@ def histogram(
 
 def equal_width_bins(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Right-closed equal-width age bins over the observed range of the session cohort."""
-    df = session_cohort(spark, data_dir).select("id", "age")
+    df = session_rows(spark, data_dir).select("id", "age")
     return ST.equal_width_bins(df, "age", k).select("id", "age", "bin", "lower", "upper")
 
 
@@ -168,12 +168,12 @@ def density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of normalized whole-brain volume on age per diagnosis group and overall."""
-    return ST.linear_trend(session_cohort(spark, data_dir), "grp", "age", "nwbv")
+    return ST.linear_trend(session_rows(spark, data_dir), "grp", "age", "nwbv")
 
 
 def pairwise_relations(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Joint binned counts of each pair of session measures by label."""
-    return ST.pairwise_bins(session_cohort(spark, data_dir), SESSION_MEASURES, "label", bins).select(
+    return ST.pairwise_bins(session_rows(spark, data_dir), SESSION_MEASURES, "label", bins).select(
         "x_measure", "y_measure", "label", "x_bin", "y_bin", "n"
     )
 

@@ -16,9 +16,10 @@ from cohortlens.plans.cohorts import (
     SCAN_COHORT_SQL,
     SESSION_COHORT_SQL,
     cohort_union,
-    scan_cohort,
-    session_cohort,
+    scan_rows,
+    session_rows,
 )
+from cohortlens.session import output_path
 from cohortlens.sources.sinks import write_csv, write_table
 from cohortlens.sources.tables import read_table
 
@@ -47,27 +48,32 @@ def _planes(spark, data_dir) -> DataFrame:
 
 def file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort session's masked and segmented volume file in the image store."""
-    return I.file_catalog(session_cohort(spark, data_dir), _files(spark, data_dir))
+    return I.file_catalog(session_rows(spark, data_dir), _files(spark, data_dir))
 
 
 def preferred_file(spark: SparkSession, data_dir: str, missing_out: str | None = None) -> DataFrame:
     """Each scan-cohort subject's brain-mask volume, cross-sectional processing first.
 
-    With ``missing_out``, subjects without a file are written there as a report.
+    Subjects without a file are written as a separate CSV report to ``missing_out``
+    (default: the output folder).
     """
-    df = I.preferred_file(scan_cohort(spark, data_dir), _files(spark, data_dir))
-    if missing_out:
-        write_csv(df.filter(~F.col("found")).select("id"), missing_out)
+    df = I.preferred_file(scan_rows(spark, data_dir), _files(spark, data_dir))
+    write_csv(df.filter(~F.col("found")).select("id"), missing_out or output_path(spark, "preferred_file_missing"))
     return df
 
 
 def missing_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort ids without a usable image file, per source and wanted kind."""
-    return I.missing_assets(session_cohort(spark, data_dir), scan_cohort(spark, data_dir), _files(spark, data_dir))
+    return I.missing_assets(session_rows(spark, data_dir), scan_rows(spark, data_dir), _files(spark, data_dir))
 
 
 def _chosen(spark, data_dir):
-    return I.chosen_volume_files(session_cohort(spark, data_dir), scan_cohort(spark, data_dir), _files(spark, data_dir))
+    return I.chosen_volume_files(session_rows(spark, data_dir), scan_rows(spark, data_dir), _files(spark, data_dir))
+
+
+def _volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tensor rows of the chosen volume of every cohort id, as a plan (nothing written)."""
+    return I.volume_rows(_chosen(spark, data_dir), _arrays(spark, data_dir))
 
 
 def volume_ingest(
@@ -75,16 +81,15 @@ def volume_ingest(
 ) -> DataFrame:
     """Decoded volumes chosen for each cohort id as tensor rows (trailing unit axis dropped).
 
-    ``out`` writes the tensor rows as a table; ``missing_out`` reports chosen files
-    that have no decoded data.
+    Chosen files without decoded data are skipped and reported as CSV to
+    ``missing_out``; the tensor rows are written as a table to ``out`` (both default
+    to the output folder) and returned as stored.
     """
     chosen, arrays = _chosen(spark, data_dir), _arrays(spark, data_dir)
-    df = I.volume_rows(chosen, arrays)
-    if missing_out:
-        write_csv(I.files_without_data(chosen, arrays), missing_out)
-    if out:
-        write_table(df, out)
-    return df
+    write_csv(I.files_without_data(chosen, arrays), missing_out or output_path(spark, "volume_ingest_missing"))
+    path = out or output_path(spark, "volume_ingest")
+    write_table(I.volume_rows(chosen, arrays), path)
+    return spark.read.parquet(path)
 
 
 def plane_ingest(spark: SparkSession, data_dir: str, plane: str = "all") -> DataFrame:
@@ -99,13 +104,13 @@ def labelled_folder_ingest(spark: SparkSession, data_dir: str, encoding: str = "
 
 def slice_volumes(spark: SparkSession, data_dir: str, axis: int = 0, plane: int | None = None) -> DataFrame:
     """One plane per cohort volume along ``axis`` (default plane when ``plane`` is None)."""
-    return I.slice_volumes(volume_ingest(spark, data_dir), axis, plane)
+    return I.slice_volumes(_volumes(spark, data_dir), axis, plane)
 
 
 def _labelled_volumes(spark, data_dir, split_seed: int = 42):
     labels = split_rows(cohort_union(spark, data_dir).select("id", "dataset", "label"),
                         ["dataset"], "label", ["id"], seed=split_seed)
-    return volume_ingest(spark, data_dir).join(labels, ["id", "dataset"])
+    return _volumes(spark, data_dir).join(labels, ["id", "dataset"])
 
 
 def neighbor_slices(
@@ -186,7 +191,7 @@ def repeat_channels(spark: SparkSession, data_dir: str, c: int = 3) -> DataFrame
 
 
 def _three_view_slices(spark, data_dir, volumes=None):
-    vols = volumes if volumes is not None else volume_ingest(spark, data_dir)
+    vols = volumes if volumes is not None else _volumes(spark, data_dir)
     keep = [c for c in vols.columns if c not in ("normalized", "file_id")]
     parts = [I.slice_volumes(vols.select(*keep), a, None, keys=[c for c in keep if c not in ("shape", "data")])
              for a in (0, 1, 2)]
@@ -236,7 +241,7 @@ ADNI_AXIS2_SHIFT = 15
 
 
 def _cohort_slice_rows(spark, data_dir, source, axis, m, d, n, ids=None):
-    vols = volume_ingest(spark, data_dir)
+    vols = _volumes(spark, data_dir)
     if source != "both":
         vols = vols.filter(F.col("dataset") == source)
     if ids is not None:
@@ -253,27 +258,24 @@ def cohort_slices(
     """Normalized neighbouring slices of cohort ids (all cohort ids unless ``ids`` is
     given), each source scaled by its own stack maximum.
 
-    ``missing_out`` receives requested ids that have no volume.
+    Requested ids that have no volume are reported as CSV to ``missing_out``
+    (default: the output folder).
     """
     requested = ids if ids is not None else cohort_union(spark, data_dir).select("id", "dataset")
     if source != "both":
         requested = requested.filter(F.col("dataset") == source)
     out = _cohort_slice_rows(spark, data_dir, source, axis, m, d, n, requested)
-    if missing_out:
-        have = volume_ingest(spark, data_dir).select("id", "dataset")
-        write_csv(requested.join(have, ["id", "dataset"], "left_anti"), missing_out)
+    have = _volumes(spark, data_dir).select("id", "dataset")
+    write_csv(requested.join(have, ["id", "dataset"], "left_anti"), missing_out or output_path(spark, "cohort_slices_missing"))
     return out.select("id", "dataset", "axis", "order", "plane", "shape", "data")
 
 
-def image_dataset(
-    spark: SparkSession, data_dir: str, segmented: bool = False, out: str | None = None, seed: int = 42
-) -> DataFrame:
-    """Labelled train and test tensors of three views per cohort id.
+def image_views(spark: SparkSession, data_dir: str, segmented: bool = False, seed: int = 42) -> DataFrame:
+    """Labelled train and test tensors of three views per cohort id, as a plan.
 
     Slices at each axis's default plane are normalized per (source, split, axis);
     grey slices become three identical channels, or with ``segmented`` three tissue
-    masks. ``out`` writes tensors partitioned by split and axis, the test ids with
-    labels as CSV, and the ids without a volume.
+    masks.
     """
     vols = _labelled_volumes(spark, data_dir, seed).select("id", "dataset", "split", "label", "shape", "data")
     slices = _three_view_slices(spark, data_dir, vols)
@@ -282,17 +284,29 @@ def image_dataset(
         seg = segment_slices(slices, ["id", "dataset", "axis"])
         slices = slices.drop("shape", "data").join(seg, ["id", "dataset", "axis"])
         shp, vals = TS.class_masks(F.col("shape"), F.col("labels"))
-        ds = slices.select("id", "dataset", "split", "axis", "label", shp.alias("shape"), TS.as_double(vals).alias("data"))
-    else:
-        shp, vals = TS.repeat_channels(F.col("shape"), F.col("data"), 3)
-        ds = slices.select("id", "dataset", "split", "axis", "label", shp.alias("shape"), vals.alias("data"))
-    if out:
-        write_table(ds, f"{out}/tensors", partition_by=["split", "axis"])
-        write_csv(ds.filter(F.col("split") == "test").select("id", "dataset", "label").distinct(), f"{out}/test_ids")
-        labels = split_rows(cohort_union(spark, data_dir).select("id", "dataset", "label"),
-                            ["dataset"], "label", ["id"], seed=seed)
-        write_csv(labels.join(vols.select("id", "dataset"), ["id", "dataset"], "left_anti"), f"{out}/missing")
-    return ds
+        return slices.select("id", "dataset", "split", "axis", "label", shp.alias("shape"), TS.as_double(vals).alias("data"))
+    shp, vals = TS.repeat_channels(F.col("shape"), F.col("data"), 3)
+    return slices.select("id", "dataset", "split", "axis", "label", shp.alias("shape"), vals.alias("data"))
+
+
+def image_dataset(
+    spark: SparkSession, data_dir: str, segmented: bool = False, out: str | None = None, seed: int = 42
+) -> DataFrame:
+    """Labelled train and test tensors of three views per cohort id, written.
+
+    Under ``out`` (default: the output folder): the tensors partitioned by split and
+    axis, the test ids with their labels as headered CSV without an index column,
+    and the cohort ids without a volume. Returns the tensors as stored.
+    """
+    out = out or output_path(spark, "image_dataset")
+    ds = image_views(spark, data_dir, segmented, seed)
+    write_table(ds, f"{out}/tensors", partition_by=["split", "axis"])
+    stored = spark.read.parquet(f"{out}/tensors").select("id", "dataset", "split", "axis", "label", "shape", "data")
+    write_csv(stored.filter(F.col("split") == "test").select("id", "dataset", "label").distinct(), f"{out}/test_ids")
+    labels = split_rows(cohort_union(spark, data_dir).select("id", "dataset", "label"), ["dataset"], "label", ["id"], seed=seed)
+    vols = _volumes(spark, data_dir).select("id", "dataset")
+    write_csv(labels.join(vols, ["id", "dataset"], "left_anti"), f"{out}/missing")
+    return stored
 
 
 def ranked_images(spark: SparkSession, data_dir: str, model: str = "cnn_three_view", k: int = 5) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.session import scratch_path
+from cohortlens.session import output_path
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming.ingest import read_catalog, start_catalog_stream
 
@@ -18,12 +18,12 @@ def image_ingest_stream(
     """Catalog every listed image file with its kind, shape and element count.
 
     The listing of ``data_dir`` is read as a stream and appended to the Parquet
-    table ``catalog``, with progress in ``checkpoint`` (both default to new folders
-    under the checkpoint root). The query runs until everything listed so far is in
+    table ``catalog``, with progress in ``checkpoint`` (both default to the output
+    folder). The query runs until everything listed so far is in
     the catalog; running it again with the same folders resumes from the saved
     progress and adds only files listed since, each once.
     """
-    catalog = catalog or scratch_path(spark, "image-catalog")
+    catalog = catalog or output_path(spark, "image_catalog")
     checkpoint = checkpoint or f"{catalog}-progress"
     arrays = read_table(spark, data_dir, "image_arrays")
     q = start_catalog_stream(

@@ -62,3 +62,19 @@ def cut_lineage(df):
     """Materialize ``df`` in the shared checkpoint folder so later stages restart from it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+OUTPUT_DIR_SETTING = "spark.cohortlens.output.dir"
+
+
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where a job writes its table ``name`` when the caller gives no path.
+
+    With ``spark.cohortlens.output.dir`` set, that shared folder holds one table per
+    name (rewritten by each run); otherwise a new folder under the checkpoint root
+    is taken for every run.
+    """
+    base = spark.conf.get(OUTPUT_DIR_SETTING, None)
+    if base:
+        return f"{base.rstrip('/')}/{name}"
+    return scratch_path(spark, name)
