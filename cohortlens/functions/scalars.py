@@ -74,3 +74,27 @@ def safe_ratio(num, den) -> Column:
 def ratio_or_null(num, den) -> Column:
     """num / den as double, null when the denominator is 0 or null."""
     return F.try_divide(col_(num).cast("double"), col_(den).cast("double"))
+
+
+def recode(c, mapping: dict) -> Column:
+    """Replace values found in ``mapping``; every other value (null included) is kept.
+
+    For instance ``{0: "CN", 1: "AD"}`` turns a 0/1 label into group names. Mapped
+    values must share one type with the kept ones; cast the column first if needed.
+    """
+    src = col_(c)
+    expr = None
+    for value, new in mapping.items():
+        cond = src == F.lit(value)
+        expr = F.when(cond, F.lit(new)) if expr is None else expr.when(cond, F.lit(new))
+    return src if expr is None else expr.otherwise(src)
+
+
+def one_hot_decode(columns: list[tuple[str, str]]) -> Column:
+    """The name of the first set indicator among ``(column, name)`` pairs, in order;
+    null when none is set (a null indicator counts as not set)."""
+    expr = None
+    for c, name in columns:
+        cond = F.coalesce(col_(c) == F.lit(1), F.lit(False))
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr
