@@ -125,10 +125,26 @@ def scale_cells(data, divisor) -> Column:
     return F.transform(_c(data), lambda x: F.try_divide(x.cast("double"), _c(divisor).cast("double")))
 
 
+def scale_by_max(data) -> Column:
+    """Every cell divided by the array's own maximum (null cells when it is 0 or null).
+
+    The maximum is the accumulator of one ``aggregate`` and the division happens in
+    its finish step, so it is computed once per array; an ``array_max`` written inside
+    a per-cell lambda would be recomputed for every cell.
+    """
+    d = as_double(data)
+    return F.aggregate(
+        d,
+        F.lit(None).cast("double"),
+        lambda acc, x: F.greatest(acc, x),
+        lambda mx: F.transform(d, lambda x: F.try_divide(x, mx)),
+    )
+
+
 def median(data) -> Column:
     """Middle value of the sorted cells, or the mean of the two middle values."""
-    s = F.array_sort(as_double(data))
-    n = F.size(s)
+    s = F.sort_array(as_double(data))
+    n = F.size(_c(data))
     lo = F.get(s, F.floor((n - 1) / 2).cast("int"))
     hi = F.get(s, F.floor(n / 2).cast("int"))
     return F.when(n > 0, (lo + hi) / 2)

@@ -122,7 +122,7 @@ def volume_rows(chosen: DataFrame, arrays: DataFrame) -> DataFrame:
         "id", "dataset", "file_id",
         TS.drop_unit_tail("shape").alias("shape"),
         data.alias("data"),
-    ).withColumn("normalized", TS.scale_cells("data", F.array_max("data")))
+    ).withColumn("normalized", TS.scale_by_max("data"))
 
 
 def files_without_data(chosen: DataFrame, arrays: DataFrame) -> DataFrame:

@@ -144,3 +144,18 @@ def test_segmentation_recovers_rings(spark):
     df = spark.createDataFrame([("a", [40, 40], [float(v) for v in img.reshape(-1)])], "id string, shape array<int>, data array<double>")
     got = np.array(segment_slices(df, ["id"]).first()["labels"]).reshape(40, 40)
     assert (got == truth).mean() > 0.95
+
+
+def test_scale_by_max_and_median_edges(spark):
+    from pyspark.sql import functions as F
+
+    from cohortlens.functions.tensors import median, scale_by_max
+
+    df = spark.createDataFrame(
+        [(1, [2, 4, 1, 3]), (2, [0, 0]), (3, [5]), (4, [])], "k int, data array<short>"
+    )
+    got = {r["k"]: r for r in df.select("k", scale_by_max("data").alias("s"), median(F.col("data")).alias("m")).collect()}
+    assert got[1]["s"] == [0.5, 1.0, 0.25, 0.75] and got[1]["m"] == 2.5
+    assert got[2]["s"] == [None, None] and got[2]["m"] == 0.0
+    assert got[3]["s"] == [1.0] and got[3]["m"] == 5.0
+    assert got[4]["s"] == [] and got[4]["m"] is None
