@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Censor tokens of the fluid biomarker assays: readings below or above the
@@ -98,3 +98,13 @@ def one_hot_decode(columns: list[tuple[str, str]]) -> Column:
         cond = F.coalesce(col_(c) == F.lit(1), F.lit(False))
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
+
+
+def one_row(stats: DataFrame) -> Column:
+    """The single row of an aggregate as a struct constant for other plans.
+
+    It is a scalar subquery: Spark computes the aggregate once and attaches the
+    value to every row of the outer plan, with no join. Read fields with
+    ``one_row(stats)["name"]``.
+    """
+    return stats.select(F.struct(*[F.col(c) for c in stats.columns]).alias("_row")).scalar()
