@@ -43,11 +43,17 @@ def prefix_sums(
     group_cols: list[str],
     key: str,
     sum_cols: list[str],
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """For each row add ``before_<c>``: the sum of ``c`` over rows of the same group
     with a strictly smaller ``key``. ``key`` must be numeric and unique per group
-    (aggregate repeated keys first)."""
+    (aggregate repeated keys first).
+
+    ``n_buckets`` value ranges per group (default: the session's shuffle partition
+    count, at least 64) keep each ordered window a small share of the group.
+    """
+    if n_buckets is None:
+        n_buckets = max(DEFAULT_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     df, groups = _group_key(df, group_cols)
     b = with_buckets(df, groups, key, n_buckets)
     local_w = Window.partitionBy(*groups, "_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
