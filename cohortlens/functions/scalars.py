@@ -105,6 +105,26 @@ def one_row(stats: DataFrame) -> Column:
 
     It is a scalar subquery: Spark computes the aggregate once and attaches the
     value to every row of the outer plan, with no join. Read fields with
-    ``one_row(stats)["name"]``.
+    ``one_row(stats)["name"]``. Every place the subquery is written is planned
+    on its own, so use it where the value is referenced once; for many fitted
+    parameters use ``fitted_constants``.
     """
     return stats.select(F.struct(*[F.col(c) for c in stats.columns]).alias("_row")).scalar()
+
+
+def fitted_values(stats: DataFrame) -> dict:
+    """The single row of an aggregate of fitted parameters (counts, moments, ranges),
+    computed once, as Python values by name.
+
+    The row has one value per parameter, so it is bounded by the number of columns,
+    not by the data.
+    """
+    row = stats.first()
+    return {name: None if row is None else row[name] for name in stats.columns}
+
+
+def fitted_constants(stats: DataFrame) -> dict[str, Column]:
+    """``fitted_values`` as literal columns of their own types; the input is scanned
+    once however often the values are used."""
+    values = fitted_values(stats)
+    return {f.name: F.lit(values[f.name]).cast(f.dataType) for f in stats.schema.fields}
