@@ -42,7 +42,7 @@ def write_file(path: str, *parts: bytes) -> None:
     from pyarrow import fs
 
     store, name = fs.FileSystem.from_uri(path)
-    with store.open_output_stream(name) as out:
+    with store.open_output_stream(name, compression=None) as out:
         for part in parts:
             out.write(part)
 
