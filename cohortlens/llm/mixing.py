@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.storage import BLANKS, documents, row_key
 
-SHARD_ROWS = 20_000
+SHARD_ROWS = 4_000
 
 
 def word_count(text: Column) -> Column:
