@@ -1,10 +1,11 @@
-"""Near-duplicate embeddings by product quantisation, with every link found.
+"""Near-duplicate embeddings by product quantisation, with exact cosines.
 
 Unit vectors lie in coarse inverted lists, each under its nearest centroid. What remains after
-the centroid is cut into subspaces and stored as one code byte for each. A vector looks into
-every list that a ball of the link's radius around it can reach: a list beyond the plane midway
-between two centroids only if the plane is nearer than that radius. In a list, distances to
-codes come from a table of subspace distances. A code's own error is known, so a code that is
+the centroid is cut into subspaces and stored as one code byte for each. A vector looks into its
+own list and those whose border, the plane midway between two centroids, is near. Where two
+linked vectors lie in different lists, one of them is at most half the link's length from the
+border; in many dimensions nearly always much less, so a fixed share of that length is enough.
+In a list, distances to codes come from a table of subspace distances. A code's own error is known, so a code that is
 too far even without its error cannot be a link; for the rest the exact cosine decides.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.components import components
 from cohortlens.llm.storage import stored
 
+REACH = 0.25  # of a link's greatest length; 0.5 finds every link for certain
 SAMPLE = 20_000  # vectors that centroids and codes are fitted on; all vectors are indexed
 MOST_LISTS = 4096
 SUBSPACES, CODES = 8, 64
@@ -67,13 +69,19 @@ class Index:
         decoded = np.concatenate([w[code[:, i]] for i, w in enumerate(self.words)], 1)
         return home, code, np.sqrt(((rest - decoded) ** 2).sum(1))
 
-    def probes(self, vectors: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """All lists that may hold a vector within ``radius``: the vector's index and the list."""
+    def probes(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own list and all whose border is within ``reach``: the vector's index and the list."""
         far = _squares(vectors, self.centres)
         home = far.argmin(1)
         apart = np.sqrt(_squares(self.centres, self.centres))[home]
         to_plane = (far - far.min(1)[:, None]) / np.maximum(2 * apart, 1e-12)
-        return np.nonzero((to_plane <= radius + 1e-9) | (np.arange(len(self.centres)) == home[:, None]))
+        return np.nonzero((to_plane <= reach) | (np.arange(len(self.centres)) == home[:, None]))
+
+    def reaches(self, vectors: np.ndarray, home: int, lists: np.ndarray, reach: float) -> np.ndarray:
+        """Whether each of the ``vectors`` of list ``home`` probes the list beside it."""
+        other, own = self.centres[lists], self.centres[home]
+        far = ((vectors - other) ** 2).sum(1) - ((vectors - own) ** 2).sum(1)
+        return (lists == home) | (far <= 2 * reach * np.sqrt(((other - own) ** 2).sum(1)))
 
     def distances(self, vectors: np.ndarray, centre: int, code: np.ndarray) -> np.ndarray:
         """Distances of ``vectors`` to the codes of one list, from tables of subspace distances."""
@@ -105,9 +113,10 @@ def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         low = new
 
 
-def _links(nodes: DataFrame, n_nodes: int, least: float) -> DataFrame:
+def _links(nodes: DataFrame, n_nodes: int, least: float, share: float) -> DataFrame:
     """For distinct vectors of one length: ``a``, ``b`` connect linked nodes; ``n`` is what ``a`` links to, if given."""
     radius = float(np.sqrt(2 - 2 * least))
+    reach = share * radius + 1e-9
     sample = nodes.select("embedding").sample(min(1.0, SAMPLE / n_nodes), 5).toPandas()["embedding"]
     if len(sample) < 2:
         sample = nodes.select("embedding").limit(100).toPandas()["embedding"]
@@ -129,12 +138,12 @@ def _links(nodes: DataFrame, n_nodes: int, least: float) -> DataFrame:
         """Each vector as a member of its list, and as a query in every list in reach; large lists in blocks."""
         for batch in batches:
             own = np.arange(len(batch))
-            query, into = index.probes(_units(batch["embedding"]), radius)
+            query, into = index.probes(_units(batch["embedding"]), reach)
             for rows, lists, asks in ((own, batch["list"].to_numpy(), False), (query, into, True)):
                 n = blocks[lists]
                 rows, lists, of = np.repeat(rows, n), np.repeat(lists, n), np.repeat(n, n)
                 other = np.arange(len(rows)) - np.repeat(np.cumsum(n) - n, n)
-                out = batch.iloc[rows].assign(list=lists, query=asks)
+                out = batch.iloc[rows].assign(list=lists, query=asks, home=batch["list"].to_numpy()[rows])
                 mine = out["node"].to_numpy() % of
                 out["members"], out["queries"] = (other, mine) if asks else (mine, other)
                 for at in range(0, len(out), 10_000):
@@ -145,27 +154,32 @@ def _links(nodes: DataFrame, n_nodes: int, least: float) -> DataFrame:
         out = [pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")]
         if len(members) and len(queries):
             code = np.frombuffer(b"".join(members["code"]), np.uint8).reshape(len(members), -1)
+            centre = int(cell["list"].iloc[0])
             error, units = members["error"].to_numpy(), _units(members["embedding"])
             names, sizes = members["node"].to_numpy(), members["n"].to_numpy()
             for at in range(0, len(queries), 512):
                 part = queries.iloc[at:at + 512]
-                asked, own = _units(part["embedding"]), part["node"].to_numpy()
-                near = index.distances(asked, int(cell["list"].iloc[0]), code) <= radius + error + 1e-6
+                asked, own, counts = _units(part["embedding"]), part["node"].to_numpy(), part["n"].to_numpy()
+                near = index.distances(asked, centre, code) <= radius + error + 1e-6
                 i, j = np.nonzero(near & (own[:, None] != names))
                 good = np.concatenate([np.einsum("ij,ij->i", asked[i[s:s + 65536]], units[j[s:s + 65536]]) >= least
                                        for s in range(0, len(i), 65536)] or [np.zeros(0, bool)])
                 i, j = i[good], j[good]
                 a, b = _stars(own[i], names[j])
                 out.append(pd.DataFrame({"a": a, "b": b, "n": 0}))
-                n = np.bincount(i, sizes[j], len(part)).astype("int64")
-                out.append(pd.DataFrame({"a": own[n > 0], "b": own[n > 0], "n": n[n > 0]}))
+                # A member that does not look into the query's list learns of the link here.
+                alone = np.concatenate([~index.reaches(units[j[s:s + 65536]], centre, part["home"].to_numpy()[i[s:s + 65536]], reach)
+                                        for s in range(0, len(i), 65536)] or [np.zeros(0, bool)])
+                for node, n in ((own, np.bincount(i, sizes[j], len(part))),
+                                (names, np.bincount(j[alone], counts[i[alone]], len(members)))):
+                    out.append(pd.DataFrame({"a": node[n > 0], "b": node[n > 0], "n": n[n > 0].astype("int64")}))
         return pd.concat(out)
 
-    dealt = placed.mapInPandas(deal, schema + ", query boolean, members int, queries int")
+    dealt = placed.mapInPandas(deal, schema + ", query boolean, home int, members int, queries int")
     return stored(dealt.groupBy("list", "members", "queries").applyInPandas(compare, "a long, b long, n long"), "near")
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.95, reach: float = REACH, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Each vector's number of links (cosine ``least`` or more) and the group that links connect it to.
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reached, its own included) and ``kept``.
@@ -183,7 +197,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id"
     nodes = stored(rows.where("h is not null").groupBy("h", "g").agg(
         F.min("vec_id").alias("low"), F.count("*").alias("n"), F.any_value("embedding").alias("embedding")).withColumn(
         "node", F.monotonically_increasing_id()), "nodes")
-    links = [_links(nodes.where(F.size("embedding") == r.length), r["count"], least)
+    links = [_links(nodes.where(F.size("embedding") == r.length), r["count"], least, reach)
              for r in nodes.groupBy(F.size("embedding").alias("length")).count().collect()]  # one row a length
     found = links[0] if links else rows.sparkSession.createDataFrame([], "a long, b long, n long")
     for more in links[1:]:
