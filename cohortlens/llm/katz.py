@@ -31,7 +31,7 @@ class _Words(dict):
     def __missing__(self, word: bytes) -> int:
         from xxhash import xxh64_intdigest
 
-        if len(self) > 1_000_000:
+        if len(self) > 250_000:
             self.clear()
         value = self[word] = xxh64_intdigest(word)
         return value
@@ -250,7 +250,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     rows count each. With nothing to learn from, all words are equally unknown. An empty
     table gives an empty result.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(
         F.spark_partition_id().alias("part"), F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
