@@ -145,6 +145,16 @@ def default_plane(shape: Column, axis: int) -> Column:
     return F.when(aligned, F.lit(ALIGNED_PLANES[axis])).otherwise(centre_plane(shape, axis))
 
 
+def named_tensor(df: DataFrame, shape: Column, data: Column, *columns) -> DataFrame:
+    """``columns`` of ``df`` with a new tensor as ``shape`` and ``data``.
+
+    The names are given in a second step: in one, the cells' expression would read the new
+    shape where it means the old one.
+    """
+    out = df.select(*columns, shape.alias("new_shape"), data.alias("new_data"))
+    return out.withColumnsRenamed({"new_shape": "shape", "new_data": "data"})
+
+
 def slice_volumes(volumes: DataFrame, axis: int, plane=None, keys=("id", "dataset"), data_col: str = "data") -> DataFrame:
     """One plane per volume along ``axis`` (``plane`` an int, a column, or None for
     the default plane); volumes too small for the plane give no row."""
@@ -153,7 +163,7 @@ def slice_volumes(volumes: DataFrame, axis: int, plane=None, keys=("id", "datase
         (F.size("shape") == 3) & (F.col("plane") >= 0) & (F.col("plane") < F.get(F.col("shape"), axis))
     )
     shp, vals = TS.slice_plane(F.col("shape"), F.col(data_col), axis, F.col("plane"))
-    return v.select(*keys, F.lit(axis).alias("axis"), "plane", shp.alias("shape"), vals.alias("data"))
+    return named_tensor(v, shp, vals, *keys, F.lit(axis).alias("axis"), "plane")
 
 
 def neighbour_offsets(n: int, d: int) -> list[int]:
@@ -181,8 +191,7 @@ def neighbor_slices(
     )
     shp, vals = TS.slice_plane(F.col("shape"), F.col(data_col), axis, F.col("plane"))
     rest = [c for c in volumes.columns if c not in ("shape", data_col, "normalized", "data")]
-    return v.select(*rest, F.lit(axis).alias("axis"), F.col("order").cast("int"), "plane",
-                    shp.alias("shape"), vals.alias("data"))
+    return named_tensor(v, shp, vals, *rest, F.lit(axis).alias("axis"), F.col("order").cast("int"), "plane")
 
 
 def normalize_by_scope(images: DataFrame, scope_cols: list[str], constant: float | None = None) -> DataFrame:

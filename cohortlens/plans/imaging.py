@@ -126,13 +126,13 @@ def neighbor_slices(
 def crop_boxes(spark: SparkSession, data_dir: str, box: tuple[int, int, int, int] = DEFAULT_BOX) -> DataFrame:
     """The same half-open box [x_min, x_max, y_min, y_max] cut from every 2-D plane."""
     shp, vals = TS.crop_box(F.col("shape"), F.col("data"), *box)
-    return _planes(spark, data_dir).select("file_id", shp.alias("shape"), TS.as_double(vals).alias("data"))
+    return I.named_tensor(_planes(spark, data_dir), shp, TS.as_double(vals), "file_id")
 
 
 def reorient(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """Every 2-D plane turned by ``k`` quarter turns."""
     shp, vals = TS.rotate_plane(F.col("shape"), F.col("data"), k)
-    return _planes(spark, data_dir).select("file_id", shp.alias("shape"), TS.as_double(vals).alias("data"))
+    return I.named_tensor(_planes(spark, data_dir), shp, TS.as_double(vals), "file_id")
 
 
 def normalize_stack(spark: SparkSession, data_dir: str, constant: float | None = None) -> DataFrame:

@@ -66,6 +66,33 @@ def test_crop_matches_numpy(spark, box):
     assert list(r["s"]) == list(want.shape) and r["d"] == list(want.reshape(-1))
 
 
+def _arrays_by(df, *keys):
+    return {tuple(r[k] for k in keys): np.array(r["data"], dtype=object).reshape(r["shape"]) for r in df.collect()}
+
+
+@pytest.mark.parametrize("axis", [0, 1, 2])
+def test_slice_jobs_return_the_volumes_cells(spark, small, axis):
+    volumes = _arrays_by(IM.volume_ingest(spark, small), "id", "dataset")
+    slices = _arrays_by(IM.slice_volumes(spark, small, axis, 4), "id", "dataset")
+    assert slices.keys() == volumes.keys()
+    for key, got in slices.items():
+        assert np.array_equal(got, np.take(volumes[key], 4, axis))
+    near = _arrays_by(IM.neighbor_slices(spark, small, axis, 3, 1, 2), "id", "dataset", "plane")
+    assert {k[2] for k in near} == {1, 2, 3, 4, 5}
+    for (i, dataset, plane), got in near.items():
+        assert np.array_equal(got, np.take(volumes[i, dataset], plane, axis))
+
+
+def test_plane_jobs_return_the_planes_cells(spark, small):
+    arrays = spark.read.parquet(f"{small}/image_arrays.parquet").where("size(shape) = 2")
+    planes = _arrays_by(arrays, "file_id")
+    crops, turns = (_arrays_by(job(spark, small), "file_id") for job in (IM.crop_boxes, IM.reorient))
+    assert crops.keys() == turns.keys() == planes.keys()
+    for key, plane in planes.items():
+        assert np.array_equal(crops[key], plane[2:10, 2:9])
+        assert np.array_equal(turns[key], np.rot90(plane))
+
+
 def test_channels_and_masks(spark):
     img = np.array([[0, 1, 2], [3, 4, 1]], dtype=float)
     df = _tensor_df(spark, [img])
