@@ -152,36 +152,37 @@ def baseline_visits(visits: DataFrame, positive: list[str] = ("AD", "MCI"), prot
     )
 
 
+def _latest_visits(distinct_rows: DataFrame, *more: Column) -> DataFrame:
+    """The latest row of every (rid, viscode), of equal stamps the greatest, with aggregates of all its rows."""
+    payload = [c for c in SNAPSHOT_COLUMNS if c not in ("rid", "viscode", "versions")]
+    snap = distinct_rows.groupBy("rid", "viscode").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.max(F.struct(F.col("update_stamp").alias("_o"), *[F.col(c) for c in payload])).alias("_pick"),
+        *more,
+    )
+    return snap.select("*", *[F.col(f"_pick.{c}").alias(c) for c in payload])
+
+
 def visit_snapshot(visits: DataFrame) -> DataFrame:
     """Current version of every (rid, viscode) visit.
 
     Exact repeats collapse first; ``versions`` counts the distinct rows of the
     visit and the row with the latest update stamp is kept.
     """
-    distinct_rows = visits.dropDuplicates()
-    payload = [c for c in SNAPSHOT_COLUMNS if c not in ("rid", "viscode", "versions")]
-    snap = distinct_rows.groupBy("rid", "viscode").agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.max(F.struct(F.col("update_stamp").alias("_o"), *[F.col(c) for c in payload])).alias("_pick"),
-    )
-    return snap.select(
-        "rid", "viscode", *[F.col(f"_pick.{c}").alias(c) for c in payload], "versions"
-    )
+    return _latest_visits(visits.dropDuplicates()).select(SNAPSHOT_COLUMNS)
 
 
-def merge_snapshots(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` snapshot rows into ``current`` on (rid, viscode).
+def visit_changes(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The visit snapshot of both tables, and what ``fresh`` did to each visit of ``known``.
 
-    The later update stamp wins; ``versions`` keeps the larger count. Merging the
-    same snapshot again gives the same rows.
+    ``action`` is inserted for a visit that ``known`` lacked, updated where its latest stamp
+    became newer, and unchanged otherwise. No row is in both tables.
     """
-    both = current.select(*SNAPSHOT_COLUMNS).unionByName(incoming.select(*SNAPSHOT_COLUMNS))
-    payload = [c for c in SNAPSHOT_COLUMNS if c not in ("rid", "viscode", "versions")]
-    merged = both.groupBy("rid", "viscode").agg(
-        F.max("versions").alias("versions"),
-        F.max(F.struct(F.col("update_stamp").alias("_o"), *[F.col(c) for c in payload])).alias("_pick"),
-    )
-    return merged.select("rid", "viscode", *[F.col(f"_pick.{c}").alias(c) for c in payload], "versions")
+    rows = known.dropDuplicates().withColumn("_known", F.lit(True)).unionByName(
+        fresh.dropDuplicates().withColumn("_known", F.lit(False)))
+    merged = _latest_visits(rows, F.max("_known").alias("_had"), F.max(F.when(F.col("_known"), F.col("update_stamp"))).alias("_stamp"))
+    action = F.when(~F.col("_had"), "inserted").when(F.col("update_stamp") > F.col("_stamp"), "updated").otherwise("unchanged")
+    return merged.select(*SNAPSHOT_COLUMNS, action.alias("action"))
 
 
 def biomarker_values(visits: DataFrame) -> DataFrame:

@@ -61,9 +61,9 @@ def append_new_metrics(spark, long_rows: DataFrame, table: str) -> int:
     Rows already stored (same run_id, epoch, metric and logged_at) are skipped,
     so repeating an append adds nothing. Returns the number of rows appended.
     """
-    from cohortlens.operators.tables import _fs
+    from cohortlens.operators.tables import file_system
 
-    fs, p = _fs(spark, table)
+    fs, p = file_system(spark, table)
     keys = ["run_id", "epoch", "metric", "logged_at"]
     new = long_rows
     if fs.exists(p):

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cohort as C
-from cohortlens.sources.sinks import write_table
+from cohortlens.operators.tables import add_version, table_rows
+from cohortlens.sources.sinks import write_csv, write_table
 from cohortlens.session import output_path
 from cohortlens.sources.tables import read_table
 
@@ -53,32 +54,48 @@ def baseline_cohort(spark: SparkSession, data_dir: str, out: str | None = None)
     return _stored(spark, baseline_rows(spark, data_dir), out or output_path(spark, "baseline_cohort"))
 
 
-def visit_snapshot(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Current version of every subject visit, upserted into a visit table.
+def merge_export(export: DataFrame, table: str) -> int:
+    """Add the rows of a visit export that the visit table at ``table`` lacks, as its next version.
 
-    Repeated exports and later corrections merge into one row per (rid, viscode),
-    with the number of distinct versions. The snapshot is upserted into the
-    versioned Parquet table ``table`` (default: the output folder) and the stored version is returned, so a rerun with the same input
-    stores the same rows again.
+    The table keeps every distinct row seen, so exports may come in any order and spread,
+    and merging one again adds nothing. Returns the version's number.
     """
-    path = upsert_visit_snapshot(spark, data_dir, table or output_path(spark, "visit_table"))
-    return spark.read.parquet(path).select(*C.SNAPSHOT_COLUMNS)
+    known = table_rows(export.sparkSession, table, export.schema)
+    return add_version(export.subtract(known), table)
 
 
-def upsert_visit_snapshot(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Merge the current visit snapshot into the Parquet visit table at ``table``.
+def visit_snapshot(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Current version of every subject visit, with the number of its distinct rows.
 
-    The table is a folder of numbered versions; the merge writes the next version
-    and returns its path. Running it again with the same input yields the same rows.
+    The export is merged into the versioned visit table ``table`` (default: the output
+    folder), and the result covers all that was ever merged there.
     """
-    from cohortlens.operators.tables import latest_version, next_version
-
-    incoming = C.visit_snapshot(read_table(spark, data_dir, "clinical_visits"))
-    current_path = latest_version(spark, table)
-    merged = incoming if current_path is None else C.merge_snapshots(spark.read.parquet(current_path), incoming)
-    target = next_version(spark, table)
-    write_table(merged, target)
-    return target
+    visits = read_table(spark, data_dir, "clinical_visits")
+    table = table or output_path(spark, "visit_table")
+    merge_export(visits, table)
+    return C.visit_snapshot(table_rows(spark, table, visits.schema))
+
+
+def visit_upsert(
+    spark: SparkSession, data_dir: str, cutoff: str = "2015-01-01 00:00:00+00:00", table: str | None = None,
+    report_out: str | None = None,
+) -> DataFrame:
+    """Merge the new visit export into a table of the visits known at ``cutoff``, and tell what changed.
+
+    Returns every visit's latest row, its number of distinct rows and whether the export
+    inserted it, updated it or left it unchanged. The numbers of inserted and updated visits
+    are written as CSV to ``report_out``; earlier versions of ``table`` stay readable (both
+    default to the output folder).
+    """
+    visits = read_table(spark, data_dir, "clinical_visits")
+    table = table or output_path(spark, "visit_upsert")
+    before = merge_export(visits.filter(F.col("update_stamp") <= F.lit(cutoff).cast("timestamp")), table)
+    after = merge_export(visits, table)
+    out = C.visit_changes(table_rows(spark, table, visits.schema, upto=before),
+                          table_rows(spark, table, visits.schema, after=before, upto=after))
+    write_csv(out.agg(*[F.count_if(F.col("action") == a).alias(a) for a in ("inserted", "updated")]),
+              report_out or output_path(spark, "visit_upsert_report"))
+    return out
 
 
 def biomarker_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +186,22 @@ SELECT ptid AS id, age, ptgender, pteducat, apoe4, abeta, tau, ptau, adas11, ada
 FROM r WHERE rn = 1
 """
 
+#: The visits after a merge, with the inserted and updated ones told from those known before 2015.
+VISIT_UPSERT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM clinical_visits),
+g AS (
+  SELECT *, count(*) OVER v AS versions,
+    max(update_stamp) FILTER (update_stamp <= TIMESTAMP '2015-01-01') OVER v AS known,
+    row_number() OVER (PARTITION BY rid, viscode ORDER BY update_stamp DESC, ptid DESC NULLS LAST, month DESC NULLS LAST,
+      examdate DESC NULLS LAST, dx DESC NULLS LAST, mmse DESC NULLS LAST, hippocampus DESC NULLS LAST,
+      entorhinal DESC NULLS LAST, ventricles DESC NULLS LAST) AS pick
+  FROM r WINDOW v AS (PARTITION BY rid, viscode)
+)
+SELECT rid, viscode, ptid, month, examdate, dx, mmse, hippocampus, entorhinal, ventricles, update_stamp, versions,
+  CASE WHEN known IS NULL THEN 'inserted' WHEN update_stamp > known THEN 'updated' ELSE 'unchanged' END AS action
+FROM g WHERE pick = 1
+"""
+
 VISIT_SNAPSHOT_SQL = """
 WITH d AS (SELECT DISTINCT * FROM clinical_visits),
 r AS (

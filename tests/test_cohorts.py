@@ -1,6 +1,8 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from cohortlens.plans import cohorts as P
+from cohortlens.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -11,6 +13,7 @@ CASES = [
     ("cohort_union", P.cohort_union, P.COHORT_UNION_SQL),
     ("age_subcohorts", P.age_subcohorts, P.AGE_SUBCOHORTS_SQL),
     ("prevalence_by_age", P.prevalence_by_age, P.PREVALENCE_BY_AGE_SQL),
+    ("visit_upsert", P.visit_upsert, P.VISIT_UPSERT_SQL),
 ]
 
 
@@ -30,14 +33,32 @@ def test_visit_snapshot(spark, request, which):
     assert n == got.select("rid", "viscode").distinct().count()
 
 
-def test_upsert_is_idempotent(spark, medium, tmp_path):
+def test_exports_merged_in_turn_equal_all_at_once(spark, odd, tmp_path):
+    from cohortlens.operators.cohort import visit_snapshot
+    from cohortlens.operators.tables import add_version, latest_version, table_rows
+
+    visits = read_table(spark, odd, "clinical_visits")
     table = str(tmp_path / "visits")
-    first = P.upsert_visit_snapshot(spark, medium, table)
-    second = P.upsert_visit_snapshot(spark, medium, table)
-    a = spark.read.parquet(first)
-    b = spark.read.parquet(second)
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    old = visits.filter("year(update_stamp) < 2014")
+    for export in (visits.subtract(old), old, old):
+        P.merge_export(export, table)
+    got, want = visit_snapshot(table_rows(spark, table, visits.schema)), visit_snapshot(visits)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    assert table_rows(spark, table, visits.schema, after=2).count() == 0  # the third export brought nothing
+    # A write that never ended is passed over, and no version is written twice.
+    (tmp_path / "visits" / "v=000004").mkdir()
+    assert latest_version(spark, table) == 3 and P.merge_export(old, table) == 5
+    with pytest.raises(AnalysisException):
+        add_version(old, table, 5)
+
+
+def test_upserting_again_changes_nothing(spark, medium, tmp_path):
+    first, again = (
+        P.visit_upsert(spark, medium, table=str(tmp_path / "visits"), report_out=str(tmp_path / f"report{i}")) for i in range(2))
+    assert first.filter("action != 'unchanged'").count() > 0
+    assert again.filter("action != 'unchanged'").count() == 0
+    report = spark.read.option("header", True).csv(str(tmp_path / "report1")).first()
+    assert (report["inserted"], report["updated"]) == ("0", "0")
 
 
 def test_session_rules(spark):
