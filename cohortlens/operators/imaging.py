@@ -130,21 +130,6 @@ def files_without_data(chosen: DataFrame, arrays: DataFrame) -> DataFrame:
     return chosen.join(arrays.select("file_id"), "file_id", "left_anti")
 
 
-def centre_plane(shape: Column, axis: int) -> Column:
-    return F.floor(F.get(shape, axis) / 2).cast("int")
-
-
-# Plane per axis used on aligned 176 x 208 x 176 volumes.
-ALIGNED_SHAPE = [176, 208, 176]
-ALIGNED_PLANES = [90, 110, 90]
-
-
-def default_plane(shape: Column, axis: int) -> Column:
-    """The preset plane on aligned volumes, otherwise the centre plane of the axis."""
-    aligned = shape == F.array(*[F.lit(x) for x in ALIGNED_SHAPE])
-    return F.when(aligned, F.lit(ALIGNED_PLANES[axis])).otherwise(centre_plane(shape, axis))
-
-
 def named_tensor(df: DataFrame, shape: Column, data: Column, *columns) -> DataFrame:
     """``columns`` of ``df`` with a new tensor as ``shape`` and ``data``.
 
@@ -155,17 +140,29 @@ def named_tensor(df: DataFrame, shape: Column, data: Column, *columns) -> DataFr
     return out.withColumnsRenamed({"new_shape": "shape", "new_data": "data"})
 
 
-def slice_volumes(volumes: DataFrame, axis: int, plane=None, keys=("id", "dataset"), data_col: str = "data") -> DataFrame:
-    """One plane per volume along ``axis`` (``plane`` an int, a column, or None for
-    the default plane); volumes too small for the plane give no row."""
-    m = default_plane(F.col("shape"), axis) if plane is None else (plane if isinstance(plane, Column) else F.lit(plane))
-    v = volumes.withColumn("plane", m).filter(
+def slice_volumes(volumes: DataFrame, axis: int, plane: int, keys=("id", "dataset"), data_col: str = "data") -> DataFrame:
+    """Plane ``plane`` of every volume along ``axis``; volumes too small for it give no row."""
+    v = volumes.withColumn("plane", F.lit(plane)).filter(
         (F.size("shape") == 3) & (F.col("plane") >= 0) & (F.col("plane") < F.get(F.col("shape"), axis))
     )
     shp, vals = TS.slice_plane(F.col("shape"), F.col(data_col), axis, F.col("plane"))
     return named_tensor(v, shp, vals, *keys, F.lit(axis).alias("axis"), "plane")
 
 
+def view_slices(volumes: DataFrame, planes: tuple[int, int, int], keys=("id", "dataset")) -> DataFrame:
+    """One plane along each of the three axes, cut from every volume in a single pass.
+
+    Views that a volume is too small for give no row.
+    """
+    shape, views = F.col("shape"), []
+    for axis, plane in enumerate(planes):
+        shp, vals = TS.slice_plane(shape, F.col("data"), axis, F.lit(plane))
+        view = F.struct(F.lit(axis).alias("axis"), F.lit(plane).alias("plane"), shp.alias("shape"), vals.alias("data"))
+        views.append(F.when(F.lit(plane) < F.get(shape, axis), view))
+    cut = volumes.filter(F.size("shape") == 3).select(*keys, F.explode(F.array(*views)).alias("view"))
+    return cut.filter(F.col("view").isNotNull()).select(*keys, "view.*")
+
+
 def neighbour_offsets(n: int, d: int) -> list[int]:
     """Offsets m, m+d, m-d, ..., m+Nd, m-Nd as a list of signed steps."""
     out = [0]
@@ -175,15 +172,12 @@ def neighbour_offsets(n: int, d: int) -> list[int]:
 
 
 def neighbor_slices(
-    volumes: DataFrame, axis: int, m=None, d: int = 1, n: int = 0, keys=("id", "dataset"), data_col: str = "data",
-    shift: Column | None = None,
+    volumes: DataFrame, axis: int, m: int, d: int = 1, n: int = 0, data_col: str = "data", shift: Column | None = None,
 ) -> DataFrame:
-    """Planes around centre ``m`` (None: default plane) in the order m, m+d, m-d, ...;
+    """Planes around centre ``m`` in the order m, m+d, m-d, ...;
     ``order`` is the position in that list; planes outside the volume are skipped.
     ``shift`` adds a per-row plane offset."""
-    centre = default_plane(F.col("shape"), axis) if m is None else (m if isinstance(m, Column) else F.lit(m))
-    if shift is not None:
-        centre = centre + shift
+    centre = F.lit(m) if shift is None else F.lit(m) + shift
     offs = F.array(*[F.lit(o) for o in neighbour_offsets(n, d)])
     v = volumes.filter(F.size("shape") == 3).select("*", F.posexplode(offs).alias("order", "_off"))
     v = v.withColumn("plane", centre + F.col("_off")).filter(
@@ -196,12 +190,14 @@ def neighbor_slices(
 
 def normalize_by_scope(images: DataFrame, scope_cols: list[str], constant: float | None = None) -> DataFrame:
     """Divide every cell by the largest cell over all images of the same scope (or by
-    ``constant``); a scope maximum of 0 gives null cells. Only one number per scope
-    is aggregated and joined back."""
+    ``constant``); a scope maximum of 0 gives null cells.
+
+    Scopes are combinations of a few fixed names (source, split, axis, kind of file), so
+    their maxima are broadcast and the images stay where they are."""
     if constant is not None:
         return images.withColumn("data", TS.scale_cells("data", F.lit(float(constant))))
     maxima = images.groupBy(*scope_cols).agg(F.max(F.array_max("data")).alias("_max"))
-    return images.join(maxima, scope_cols).withColumn("data", TS.scale_cells("data", F.col("_max"))).drop("_max")
+    return images.join(F.broadcast(maxima), scope_cols).withColumn("data", TS.scale_cells("data", F.col("_max"))).drop("_max")
 
 
 def mean_images(slices: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -115,11 +115,6 @@ def _map_volumes(df: DataFrame, fn, normalize: bool) -> DataFrame:
     return res
 
 
-def map_volumes_scaled(volumes: DataFrame, fn) -> DataFrame:
-    """Apply a per-volume function (NumPy array in, array or None out) to every volume."""
-    return _map_volumes(three_d(volumes), fn, normalize=False)
-
-
 def three_d(arrays: DataFrame) -> DataFrame:
     """Rows whose shape is a volume (rank 3, or rank 4 with a trailing unit axis)."""
     s = F.col("shape")

@@ -19,16 +19,18 @@ from cohortlens.plans.cohorts import (
     scan_rows,
     session_rows,
 )
-from cohortlens.session import output_path
+from cohortlens.session import cut_lineage, output_path
 from cohortlens.sources.sinks import write_csv, write_table
 from cohortlens.sources.tables import read_table
 
 # Centroid crops of brain masks on 256-cell volumes: (plane on axis 0, height,
 # width, row offset, column offset) for the first crop and (plane, width,
-# column offset) for the second. Volumes of another size scale these by dim / 256.
+# column offset) for the second.
 ALIGN_FIRST = (165, 176, 208, 86, 103)
 ALIGN_SECOND = (130, 176, 86)
-ALIGN_REFERENCE_DIM = 256
+
+# Plane on each axis of aligned 176 x 208 x 176 volumes. Volumes of another size need planes of their own.
+PLANES = (90, 110, 90)
 
 # Box cut from every 2-D plane by default: columns 2..8 and rows 2..9.
 DEFAULT_BOX = (2, 9, 2, 10)
@@ -103,24 +105,22 @@ def labelled_folder_ingest(spark: SparkSession, data_dir: str, encoding: str = "
 
 
 def slice_volumes(spark: SparkSession, data_dir: str, axis: int = 0, plane: int | None = None) -> DataFrame:
-    """One plane per cohort volume along ``axis`` (default plane when ``plane`` is None)."""
-    return I.slice_volumes(_volumes(spark, data_dir), axis, plane)
+    """The same plane of every cohort volume along ``axis`` (default: that of ``PLANES``)."""
+    return I.slice_volumes(_volumes(spark, data_dir), axis, PLANES[axis] if plane is None else plane)
 
 
-def _labelled_volumes(spark, data_dir, split_seed: int = 42):
-    labels = split_rows(cohort_union(spark, data_dir).select("id", "dataset", "label"),
-                        ["dataset"], "label", ["id"], seed=split_seed)
-    return _volumes(spark, data_dir).join(labels, ["id", "dataset"])
+def _split_labels(spark, data_dir, seed: int = 42):
+    return split_rows(cohort_union(spark, data_dir).select("id", "dataset", "label"), ["dataset"], "label", ["id"], seed=seed)
 
 
 def neighbor_slices(
     spark: SparkSession, data_dir: str, axis: int = 0, m: int | None = None, d: int = 1, n: int = 2
 ) -> DataFrame:
     """Planes around a centre plane of every training volume, each with the volume's label."""
-    vols = _labelled_volumes(spark, data_dir).filter(F.col("split") == "train")
-    vols = vols.select("id", "dataset", "label", "shape", "data")
-    out = I.neighbor_slices(vols, axis, m, d, n)
-    return out.select("id", "dataset", "axis", "order", "plane", "label", "shape", "data")
+    train = _split_labels(spark, data_dir).filter(F.col("split") == "train").select("id", "dataset", "label")
+    vols = _volumes(spark, data_dir).select("id", "dataset", "shape", "data")
+    out = I.neighbor_slices(vols, axis, PLANES[axis] if m is None else m, d, n)
+    return out.join(train, ["id", "dataset"]).select("id", "dataset", "axis", "order", "plane", "label", "shape", "data")
 
 
 def crop_boxes(spark: SparkSession, data_dir: str, box: tuple[int, int, int, int] = DEFAULT_BOX) -> DataFrame:
@@ -153,30 +153,22 @@ def _brainmasks(spark, data_dir):
     return _arrays(spark, data_dir).join(kinds.select("file_id"), "file_id", "left_semi")
 
 
-def _scaled(params: tuple, dim: int) -> tuple:
-    return tuple(max(1, int(round(p * dim / ALIGN_REFERENCE_DIM))) for p in params)
-
-
-def centroid_crop(spark: SparkSession, data_dir: str, params: tuple | None = None) -> DataFrame:
+def centroid_crop(spark: SparkSession, data_dir: str, params: tuple = ALIGN_FIRST) -> DataFrame:
     """Brain-mask volumes cropped around the foreground centroid of a reference plane.
 
-    ``params`` is (plane, height, width, row offset, column offset); by default the
-    preset for 256-cell volumes, scaled to each volume's size.
+    ``params`` is (plane, height, width, row offset, column offset), the same for every volume.
     """
-    if params is not None:
-        return VO.centroid_crop(_brainmasks(spark, data_dir), *params)
-    return VO.map_volumes_scaled(
-        _brainmasks(spark, data_dir),
-        lambda v: VO.centroid_crop_volume(v, *_scaled(ALIGN_FIRST, v.shape[0])),
-    )
+    return VO.centroid_crop(_brainmasks(spark, data_dir), *params)
 
 
-def align_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brain-mask volumes brought to the masked-volume orientation and size."""
-    return VO.map_volumes_scaled(
-        _brainmasks(spark, data_dir),
-        lambda v: VO.align_volume(v, _scaled(ALIGN_FIRST, v.shape[0]), _scaled(ALIGN_SECOND, v.shape[0])),
-    )
+def align_volumes(
+    spark: SparkSession, data_dir: str, first: tuple = ALIGN_FIRST, second: tuple = ALIGN_SECOND
+) -> DataFrame:
+    """Brain-mask volumes brought to the masked-volume orientation and size.
+
+    ``first`` and ``second`` are the two centroid crops, the same for every volume.
+    """
+    return VO.align_volumes(_brainmasks(spark, data_dir), first, second)
 
 
 def fixed_align(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,43 +182,34 @@ def repeat_channels(spark: SparkSession, data_dir: str, c: int = 3) -> DataFrame
     return _planes(spark, data_dir).select("file_id", shp.alias("shape"), vals.alias("data"))
 
 
-def _three_view_slices(spark, data_dir, volumes=None):
-    vols = volumes if volumes is not None else _volumes(spark, data_dir)
-    keep = [c for c in vols.columns if c not in ("normalized", "file_id")]
-    parts = [I.slice_volumes(vols.select(*keep), a, None, keys=[c for c in keep if c not in ("shape", "data")])
-             for a in (0, 1, 2)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def segment_tissue(spark: SparkSession, data_dir: str, classes: int = 3, beta: float = 0.1) -> DataFrame:
+def segment_tissue(
+    spark: SparkSession, data_dir: str, classes: int = 3, beta: float = 0.1, planes: tuple = PLANES
+) -> DataFrame:
     """Background and three tissue classes for every cohort slice of the three views."""
-    slices = _three_view_slices(spark, data_dir)
+    slices = I.view_slices(_volumes(spark, data_dir), planes)
     return segment_slices(slices, ["id", "dataset", "axis"], classes, beta)
 
 
-def class_masks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three binary class channels of the centre plane of every tissue segmentation file."""
+def class_masks(spark: SparkSession, data_dir: str, plane: int = PLANES[0]) -> DataFrame:
+    """Three binary class channels of one plane on axis 0 of every tissue segmentation file."""
     files = _files(spark, data_dir).filter(F.col("path").endswith(I.SEGMENTED_SUFFIX)).select("file_id")
     seg = _arrays(spark, data_dir).join(files, "file_id", "left_semi")
     vols = seg.select("file_id", TS.drop_unit_tail("shape").alias("shape"), "data")
-    planes = I.slice_volumes(vols, 0, None, keys=["file_id"])
+    planes = I.slice_volumes(vols, 0, plane, keys=["file_id"])
     shp, vals = TS.class_masks(F.col("shape"), F.col("data"))
     return planes.select("file_id", shp.alias("shape"), vals.alias("data"))
 
 
-def mean_image(spark: SparkSession, data_dir: str, axis: int = 0) -> DataFrame:
+def mean_image(spark: SparkSession, data_dir: str, axis: int = 0, plane: int | None = None) -> DataFrame:
     """Per-cell mean slice of each cohort group (source, label, axis, shape)."""
     labels = cohort_union(spark, data_dir).select("id", "dataset", "label")
-    slices = slice_volumes(spark, data_dir, axis).join(labels, ["id", "dataset"])
+    slices = slice_volumes(spark, data_dir, axis, plane).join(labels, ["id", "dataset"])
     return I.mean_images(slices, ["dataset", "label", "axis"]).select("dataset", "label", "axis", "shape", "n", "data")
 
 
-def compare_mean_images(spark: SparkSession, data_dir: str, axis: int = 0) -> DataFrame:
+def compare_mean_images(spark: SparkSession, data_dir: str, axis: int = 0, plane: int | None = None) -> DataFrame:
     """Mean images of impaired and healthy subjects contrasted per source and axis."""
-    return I.compare_means(mean_image(spark, data_dir, axis), ["dataset", "axis", "shape"]).select(
+    return I.compare_means(mean_image(spark, data_dir, axis, plane), ["dataset", "axis", "shape"]).select(
         "dataset", "axis", "shape", "healthy", "impaired", "diff", "max_abs_diff"
     )
 
@@ -252,7 +235,7 @@ def _cohort_slice_rows(spark, data_dir, source, axis, m, d, n, ids=None):
 
 
 def cohort_slices(
-    spark: SparkSession, data_dir: str, source: str = "both", axis: int = 0, m: int | None = None,
+    spark: SparkSession, data_dir: str, source: str = "both", axis: int = 0, m: int = 95,
     d: int = 1, n: int = 0, ids: DataFrame | None = None, missing_out: str | None = None,
 ) -> DataFrame:
     """Normalized neighbouring slices of cohort ids (all cohort ids unless ``ids`` is
@@ -270,27 +253,31 @@ def cohort_slices(
     return out.select("id", "dataset", "axis", "order", "plane", "shape", "data")
 
 
-def image_views(spark: SparkSession, data_dir: str, segmented: bool = False, seed: int = 42) -> DataFrame:
-    """Labelled train and test tensors of three views per cohort id, as a plan.
+def image_views(
+    spark: SparkSession, data_dir: str, segmented: bool = False, seed: int = 42, planes: tuple = PLANES, channels: int = 3
+) -> DataFrame:
+    """Labelled train and test tensors of three views per cohort id.
 
-    Slices at each axis's default plane are normalized per (source, split, axis);
-    grey slices become three identical channels, or with ``segmented`` three tissue
-    masks.
+    The three slices of a volume are cut in one pass over the voxels and stored; labels,
+    splits and maxima are attached to the slices, so no volume is moved for them. Slices are
+    normalized per (source, split, axis) and become ``channels`` identical channels, or with
+    ``segmented`` three tissue masks.
     """
-    vols = _labelled_volumes(spark, data_dir, seed).select("id", "dataset", "split", "label", "shape", "data")
-    slices = _three_view_slices(spark, data_dir, vols)
+    slices = I.view_slices(_volumes(spark, data_dir), planes).drop("plane")
+    slices = cut_lineage(slices.join(_split_labels(spark, data_dir, seed), ["id", "dataset"]))
     slices = I.normalize_by_scope(slices, ["dataset", "split", "axis"])
     if segmented:
         seg = segment_slices(slices, ["id", "dataset", "axis"])
         slices = slices.drop("shape", "data").join(seg, ["id", "dataset", "axis"])
         shp, vals = TS.class_masks(F.col("shape"), F.col("labels"))
         return slices.select("id", "dataset", "split", "axis", "label", shp.alias("shape"), TS.as_double(vals).alias("data"))
-    shp, vals = TS.repeat_channels(F.col("shape"), F.col("data"), 3)
+    shp, vals = TS.repeat_channels(F.col("shape"), F.col("data"), channels)
     return slices.select("id", "dataset", "split", "axis", "label", shp.alias("shape"), vals.alias("data"))
 
 
 def image_dataset(
-    spark: SparkSession, data_dir: str, segmented: bool = False, out: str | None = None, seed: int = 42
+    spark: SparkSession, data_dir: str, segmented: bool = False, out: str | None = None, seed: int = 42,
+    planes: tuple = PLANES,
 ) -> DataFrame:
     """Labelled train and test tensors of three views per cohort id, written.
 
@@ -299,17 +286,19 @@ def image_dataset(
     and the cohort ids without a volume. Returns the tensors as stored.
     """
     out = out or output_path(spark, "image_dataset")
-    ds = image_views(spark, data_dir, segmented, seed)
+    ds = image_views(spark, data_dir, segmented, seed, planes)
     write_table(ds, f"{out}/tensors", partition_by=["split", "axis"])
-    stored = spark.read.parquet(f"{out}/tensors").select("id", "dataset", "split", "axis", "label", "shape", "data")
+    stored = spark.read.schema(ds.schema).parquet(f"{out}/tensors").select(
+        "id", "dataset", "split", "axis", "label", "shape", "data")
     write_csv(stored.filter(F.col("split") == "test").select("id", "dataset", "label").distinct(), f"{out}/test_ids")
-    labels = split_rows(cohort_union(spark, data_dir).select("id", "dataset", "label"), ["dataset"], "label", ["id"], seed=seed)
     vols = _volumes(spark, data_dir).select("id", "dataset")
-    write_csv(labels.join(vols, ["id", "dataset"], "left_anti"), f"{out}/missing")
+    write_csv(_split_labels(spark, data_dir, seed).join(vols, ["id", "dataset"], "left_anti"), f"{out}/missing")
     return stored
 
 
-def ranked_images(spark: SparkSession, data_dir: str, model: str = "cnn_three_view", k: int = 5) -> DataFrame:
+def ranked_images(
+    spark: SparkSession, data_dir: str, model: str = "cnn_three_view", k: int = 5, plane: int = PLANES[0]
+) -> DataFrame:
     """The k most and k least confident predictions of a model with their slice images."""
     from cohortlens.plans.evaluation import current_scores
 
@@ -317,7 +306,7 @@ def ranked_images(spark: SparkSession, data_dir: str, model: str = "cnn_three_vi
     both = cur.select("id", "dataset", "prob", F.explode(F.array(F.lit("top"), F.lit("bottom"))).alias("end"))
     key = F.when(F.col("end") == "top", -F.col("prob")).otherwise(F.col("prob"))
     chosen = top_per_group(both.withColumn("_k", key), ["end"], [F.col("_k"), F.col("id")], k, name="rank")
-    imgs = slice_volumes(spark, data_dir, 0).select("id", "dataset", "shape", "data")
+    imgs = slice_volumes(spark, data_dir, 0, plane).select("id", "dataset", "shape", "data")
     return chosen.join(imgs, ["id", "dataset"]).select(
         "end", F.col("rank").cast("int"), "id", "prob", "shape", "data"
     )

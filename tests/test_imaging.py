@@ -83,6 +83,42 @@ def test_slice_jobs_return_the_volumes_cells(spark, small, axis):
         assert np.array_equal(got, np.take(volumes[i, dataset], plane, axis))
 
 
+def test_views_are_cut_from_volumes_of_unequal_sides(spark):
+    from cohortlens.operators.imaging import view_slices
+
+    vol = _coded_volume()
+    got = _arrays_by(view_slices(_tensor_df(spark, [vol, _coded_volume((3, 7, 6))]), (4, 5, 2), ["file_id"]), "file_id", "axis")
+    assert got.keys() == {(0, 0), (0, 1), (0, 2), (1, 1), (1, 2)}  # the second has no plane 4 on axis 0
+    assert np.array_equal(got[0, 0], vol[4]) and np.array_equal(got[0, 1], vol[:, 5]) and np.array_equal(got[0, 2], vol[:, :, 2])
+
+
+def test_image_dataset_has_every_view_scaled_by_its_scope(spark, small, tmp_path):
+    volumes = _arrays_by(IM.volume_ingest(spark, small), "id", "dataset")
+    rows = IM.image_dataset(spark, small, out=str(tmp_path / "images"), planes=(4, 6, 3)).collect()
+    assert {(r["id"], r["dataset"], r["axis"]) for r in rows} == {(*k, a) for k in volumes for a in range(3)}
+    cut = {(r["id"], r["dataset"], r["axis"]): np.take(volumes[r["id"], r["dataset"]], (4, 6, 3)[r["axis"]], r["axis"]) for r in rows}
+    top = {}
+    for r in rows:
+        scope = r["dataset"], r["split"], r["axis"]
+        top[scope] = max(top.get(scope, 0), cut[r["id"], r["dataset"], r["axis"]].max())
+    for r in rows:
+        want = cut[r["id"], r["dataset"], r["axis"]].astype(float) / top[r["dataset"], r["split"], r["axis"]]
+        assert r["shape"] == [*want.shape, 3] and np.allclose(r["data"], np.repeat(want.reshape(-1), 3))
+
+
+def test_alignment_of_a_full_size_volume(spark):
+    from cohortlens.operators.volumes import align_volumes
+
+    # A box of ones with one marked corner, off the centre of a 256-cell volume.
+    vol = np.zeros((256, 256, 256), np.float32)
+    vol[60:200, 80:210, 50:190] = 1
+    df = spark.createDataFrame([(1, [256, 256, 256])], "file_id long, shape array<int>").selectExpr(
+        "*", "transform(sequence(0, 16777215), i -> if(i div 65536 between 60 and 199 and i div 256 % 256 between 80 and 209"
+        " and i % 256 between 50 and 189, 1D, 0D)) data")
+    got = align_volumes(df, IM.ALIGN_FIRST, IM.ALIGN_SECOND).selectExpr("shape", "aggregate(data, 0D, (a, x) -> a + x) cells").first()
+    assert got["shape"] == [176, 208, 176] and got["cells"] == vol.sum()
+
+
 def test_plane_jobs_return_the_planes_cells(spark, small):
     arrays = spark.read.parquet(f"{small}/image_arrays.parquet").where("size(shape) = 2")
     planes = _arrays_by(arrays, "file_id")

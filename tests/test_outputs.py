@@ -50,7 +50,7 @@ def test_preferred_file_reports_missing(spark, odd, tmp_path):
 
 def test_image_dataset_layout(spark, small, tmp_path):
     out = str(tmp_path / "ds")
-    ds = IM.image_dataset(spark, small, out=out)
+    ds = IM.image_dataset(spark, small, out=out, planes=(4, 6, 3))
     parts = sorted(os.listdir(os.path.join(out, "tensors")))
     assert "split=test" in parts and "split=train" in parts
     assert any(p.startswith("axis=") for p in os.listdir(os.path.join(out, "tensors", "split=train")))
