@@ -7,7 +7,7 @@ their own frequency and exactly normalised.
 Tokens are dealt by word, in packed blocks, so that all of a word's pairs lie together: its
 frequency and its pairs' counts are then known where its occurrences are. What depends on the
 word before it is split off. The count of that word is added where the word itself lies, and
-its backoff weight is looked up only for pairs that training never saw.
+its backoff weight, from a table of all words, is joined only to pairs that training never saw.
 """
 
 from __future__ import annotations
@@ -110,8 +110,8 @@ def _blocks(parts: int):
     return run
 
 
-def _count(parts: int):
-    """All pairs of a range of words: what each document gets from them, and what each word before them needs."""
+def _count():
+    """All pairs of a range of words: what documents get from them, and what they add to the weights of words before."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         blocks = [unpack(b) for b in rows["block"]]
@@ -149,14 +149,14 @@ def _count(parts: int):
         per_doc = {k: v if k in ("base", "pairs") else v.astype(np.uint32) for k, v in per_doc.items()}
         out = []
 
-        def put(kind: str, part: int, first: int, **columns: np.ndarray) -> None:
-            out.append((kind, part, first, pack(**columns)))
+        def put(kind: str, first: int, **columns: np.ndarray) -> None:
+            out.append((kind, first, pack(**columns)))
 
         for first, s, e in zip(rows["first"], shift[:-1], shift[1:]):
-            put("docs", int(first) % parts, int(first), **{k: v[s:e] for k, v in per_doc.items()})
+            put("docs", int(first), **{k: v[s:e] for k, v in per_doc.items()})
         for first, block in zip(rows["first"], blocks):
             if "ids" in block:
-                put("names", int(first) % parts, int(first), **{k: block[k] for k in ("ids", "no_id", "sizes", "train")})
+                put("names", int(first), **{k: block[k] for k in ("ids", "no_id", "sizes", "train")})
         # Each word before: the frequencies that its seen successors have, and how many have each low count.
         had = count > 0
         names, at = np.unique(b[had], return_inverse=True)
@@ -168,15 +168,11 @@ def _count(parts: int):
         asks, asked_by = asks[order], doc[unseen][order]
         starts = np.array(rows["first"])[np.searchsorted(shift, asked_by, "right") - 1]
         asked_by = asked_by - shift[np.searchsorted(shift, asked_by, "right") - 1] + starts
-        limits = np.arange(parts + 1, dtype=np.uint64)
-        for values, columns in ((names, {"mass": mass, **low}), (asks, {"doc": asked_by})):
-            edges = np.searchsorted((values >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), limits)
-            for p in np.flatnonzero(np.diff(edges)).tolist():
-                cut = slice(edges[p], edges[p + 1])
-                put("after" if "mass" in columns else "asks", p, 0, sorted_before=values[cut], **{k: v[cut] for k, v in columns.items()})
+        put("after", 0, sorted_before=names, mass=mass, **low)
+        put("asks", 0, sorted_before=asks, doc=asked_by)
         counts = np.bincount(np.minimum(count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
-        put("totals", 0, 0, counts=counts, words=np.array([(word_count > 0).sum(), word_count.sum()], np.int64))
-        return pd.DataFrame(out, columns=["kind", "part", "first", "block"])
+        put("totals", 0, counts=counts, words=np.array([(word_count > 0).sum(), word_count.sum()], np.int64))
+        return pd.DataFrame(out, columns=["kind", "first", "block"])
 
     return run
 
@@ -195,29 +191,23 @@ def discounts(counts: list[int]) -> list[float]:
     return out
 
 
-def _back_off(discount: list[float], n_events: int):
-    """For each document, the sum of its unseen pairs' backoff weights, times the count of the word before."""
+def _rows_after(discount: list[float]):
+    """What discounts save after each word, and how often its seen successors occur, by range of successors."""
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        after = [unpack(b) for b in rows["block"][rows["kind"] == "after"]]
-        asks = [unpack(b) for b in rows["block"][rows["kind"] == "asks"]]
-        if not asks:
-            return pd.DataFrame({"row": [], "value": []}).astype({"row": "int64"})
-        wanted, ask = np.unique(np.concatenate([a["sorted_before"] for a in asks]), return_inverse=True)
-        saved, mass = np.ones(len(wanted)), np.zeros(len(wanted))
-        for a in after:
-            at = np.minimum(np.searchsorted(wanted, a["sorted_before"]), len(wanted) - 1)
-            hit = wanted[at] == a["sorted_before"]
-            np.add.at(mass, at[hit], a["mass"][hit].astype(float))
-            for r, d in enumerate(discount, 1):
-                np.add.at(saved, at[hit], (1 - d) * r * a[f"r{r}"][hit])
-        weight = np.log10(saved / (1 - mass / n_events))
-        docs, at = np.unique(np.concatenate([a["doc"] for a in asks]), return_inverse=True)
-        return pd.DataFrame({"row": docs, "value": np.bincount(at, weight[ask], len(docs))})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in (unpack(b) for batch in batches for b in batch["block"]):
+            saved = sum((1 - d) * r * block[f"r{r}"] for r, d in enumerate(discount, 1))
+            yield pd.DataFrame({"before": block["sorted_before"].view("i8"), "saved": saved, "mass": block["mass"].astype(float)})
 
     return run
 
 
+def _rows_asking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The word before and the document of each pair that training never saw."""
+    for block in (unpack(b) for batch in batches for b in batch["block"]):
+        yield pd.DataFrame({"before": block["sorted_before"].view("i8"), "row": block["doc"]})
+
+
 def _sums(discount: list[float], n_events: int):
     """Adds up what all ranges of words give to a block of documents."""
 
@@ -255,17 +245,21 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         F.spark_partition_id().alias("part"), F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     blocks = rows.mapInPandas(_blocks(parts), "part int, first long, n_docs int, block binary")
-    model = stored(blocks.groupBy("part").applyInPandas(_count(parts), "kind string, part int, first long, block binary"), "word-pairs")
+    model = stored(blocks.groupBy("part").applyInPandas(_count(), "kind string, first long, block binary"), "word-pairs")
     found = [unpack(r.block) for r in model.where("kind = 'totals'").select("block").collect()]  # one small row a range
     counts = np.sum([t["counts"] for t in found], 0).tolist() if found else [0] * (DISCOUNTED + 1)
     n_words, n_tokens = np.sum([t["words"] for t in found], 0).tolist() if found else (0, 0)
     discount, n_events = discounts(counts), n_tokens + n_words + 1
-    weights = model.where("kind in ('after', 'asks')").groupBy("part").applyInPandas(
-        _back_off(discount, n_events), "row long, value double").groupBy("row").agg(F.sum("value").alias("value"))
+    after = model.where("kind = 'after'").select("block").mapInPandas(_rows_after(discount), "before long, saved double, mass double")
+    weights = stored(after.groupBy("before").agg(
+        F.log10((1 + F.sum("saved")) / (1 - F.sum("mass") / n_events)).alias("weight")), "backoff-weights")
+    # A word that training never saw has a weight of 1, whose logarithm adds nothing.
+    backed_off = model.where("kind = 'asks'").select("block").mapInPandas(_rows_asking, "before long, row long").join(
+        weights, "before").groupBy("row").agg(F.sum("weight").alias("value"))
     sums = model.where("kind in ('docs', 'names')").groupBy("first").applyInPandas(
         _sums(discount, n_events),
         "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    return sums.join(weights, "row", "left").select(
+    return sums.join(backed_off, "row", "left").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score",
         (F.col("score") + F.coalesce("value", F.lit(0.0))).alias("score"))
 
