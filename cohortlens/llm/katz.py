@@ -69,6 +69,8 @@ def unpack(data: bytes) -> dict[str, np.ndarray]:
 def _blocks(parts: int):
     """Tokens of a batch of documents, sorted by word and the word before, in one block for each range of words."""
 
+    starts = np.array([(p << 64) // parts for p in range(parts)], np.uint64)  # of equal ranges of hashes
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, at = _Words(), 0
         for batch in batches:
@@ -79,13 +81,16 @@ def _blocks(parts: int):
                 words = [*text.encode().lower().split(), END]
                 texts.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
             sizes, word = np.array([len(t) for t in texts]), np.concatenate(texts)
+            del texts
             before = np.roll(word, 1)
             before[np.cumsum(sizes) - sizes] = known[START]
             doc = np.repeat(np.arange(len(batch), dtype=np.uint32), sizes)
             order = np.lexsort((before, word))
-            word, before, doc = word[order], before[order], doc[order]
-            part = (word >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
+            word = word[order]  # one after the other, so that only one is there twice
+            before = before[order]
+            doc = doc[order]
+            del order
+            edges = [*np.searchsorted(word, starts), len(word)]
             first = (int(batch["part"].iloc[0]) << 40) + at
             at += len(batch)
             own = int(batch["part"].iloc[0]) % parts  # one block also says which documents these are
