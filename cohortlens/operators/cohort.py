@@ -130,32 +130,31 @@ def clean_scans(scans: DataFrame, keep_groups: list[str] | None = ("AD", "CN"))
     )
 
 
-def baseline_visits(visits: DataFrame, positive: list[str] = ("AD", "MCI"), protocol: str = "ADNI1") -> DataFrame:
+def baseline_visits(
+    visits: DataFrame, positive: list[str] = ("AD", "MCI"), protocol: str = "ADNI1", groups: list[str] | None = None,
+) -> DataFrame:
     """Labelled baseline (month 0) visits of subjects enrolled in ``protocol``.
 
-    Per subject the latest export wins; among rows sharing the latest stamp the
-    smallest exam date (nulls last). Label is 1 only for the exact baseline
-    diagnoses in ``positive``.
+    Per subject the latest export wins; among rows sharing the latest stamp the smallest
+    exam date (nulls last), then the greatest row. Label is 1 only for the exact baseline
+    diagnoses in ``positive``. ``groups`` keeps subjects of these baseline diagnoses only,
+    for instance AD and CN without MCI.
     """
-    base = visits.filter((F.col("month") == 0) & (F.col("colprot") == protocol))
-    payload = [c for c in BASELINE_COLUMNS if c not in ("id", "label")] + ["dx_bl"]
-    chosen = pick_first(
-        base,
-        ["ptid"],
-        [-F.unix_micros("update_stamp"), F.col("examdate").isNull(), F.col("examdate")],
-        payload,
-    )
-    return chosen.select(
-        F.col("ptid").alias("id"),
-        *[c for c in BASELINE_COLUMNS if c not in ("id", "label")],
-        in_set_label("dx_bl", list(positive)).alias("label"),
-    )
-
-
-def _latest_visits(distinct_rows: DataFrame, *more: Column) -> DataFrame:
+    base = visits.filter((F.col("month") == 0) & (F.col("colprot") == protocol)).withColumn(
+        "label", in_set_label("dx_bl", list(positive)))
+    payload = [c for c in BASELINE_COLUMNS if c != "id"]
+    # The greatest row is taken, so the digits of the date are turned round.
+    early = F.translate("examdate", "0123456789", "9876543210").alias("_early")
+    chosen = base.groupBy(F.col("ptid").alias("id")).agg(F.max(F.struct("update_stamp", early, *payload, "dx_bl")).alias("_pick"))
+    if groups is not None:
+        chosen = chosen.filter(F.col("_pick.dx_bl").isin(list(groups)))
+    return chosen.select("id", *[F.col(f"_pick.{c}").alias(c) for c in payload])
+
+
+def latest_visits(rows: DataFrame, *more: Column) -> DataFrame:
     """The latest row of every (rid, viscode), of equal stamps the greatest, with aggregates of all its rows."""
     payload = [c for c in SNAPSHOT_COLUMNS if c not in ("rid", "viscode", "versions")]
-    snap = distinct_rows.groupBy("rid", "viscode").agg(
+    snap = rows.groupBy("rid", "viscode").agg(
         F.count(F.lit(1)).alias("versions"),
         F.max(F.struct(F.col("update_stamp").alias("_o"), *[F.col(c) for c in payload])).alias("_pick"),
         *more,
@@ -169,7 +168,7 @@ def visit_snapshot(visits: DataFrame) -> DataFrame:
     Exact repeats collapse first; ``versions`` counts the distinct rows of the
     visit and the row with the latest update stamp is kept.
     """
-    return _latest_visits(visits.dropDuplicates()).select(SNAPSHOT_COLUMNS)
+    return latest_visits(visits.dropDuplicates()).select(SNAPSHOT_COLUMNS)
 
 
 def visit_changes(known: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -180,7 +179,7 @@ def visit_changes(known: DataFrame, fresh: DataFrame) -> DataFrame:
     """
     rows = known.dropDuplicates().withColumn("_known", F.lit(True)).unionByName(
         fresh.dropDuplicates().withColumn("_known", F.lit(False)))
-    merged = _latest_visits(rows, F.max("_known").alias("_had"), F.max(F.when(F.col("_known"), F.col("update_stamp"))).alias("_stamp"))
+    merged = latest_visits(rows, F.max("_known").alias("_had"), F.max(F.when(F.col("_known"), F.col("update_stamp"))).alias("_stamp"))
     action = F.when(~F.col("_had"), "inserted").when(F.col("update_stamp") > F.col("_stamp"), "updated").otherwise("unchanged")
     return merged.select(*SNAPSHOT_COLUMNS, action.alias("action"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.scalars import safe_ratio, threshold_class
 from cohortlens.operators.cohort import pick_first
-from cohortlens.operators.ordering import prefix_sums, row_rank, top_per_group
+from cohortlens.operators.ordering import join_per_group, prefix_sums, row_rank, top_per_group
 
 SCORE_COLUMNS = ["dataset", "prob", "y_true", "scored_at"]
 
@@ -151,7 +151,7 @@ def pr_curve(current: DataFrame) -> DataFrame:
     ).withColumn("_k", -F.col("prob"))
     run = prefix_sums(per, ["model"], "_k", ["pos", "neg"])
     totals = per.groupBy("model").agg(F.sum("pos").alias("_P"))
-    run = run.join(totals, "model")
+    run = join_per_group(run, totals, ["model"])
     tp = F.col("before_pos") + F.col("pos")
     fp = F.col("before_neg") + F.col("neg")
     kept = run.filter((F.col("before_pos") < F.col("_P")) | (F.col("_P") == 0))

@@ -125,6 +125,22 @@ def volume_rows(chosen: DataFrame, arrays: DataFrame) -> DataFrame:
     ).withColumn("normalized", TS.scale_by_max("data"))
 
 
+def tissue_volumes(sessions: DataFrame, files: DataFrame, arrays: DataFrame) -> DataFrame:
+    """Cells of fluid, grey and white matter (1, 2, 3) in each session's segmented volume, and the
+    brain's share of them against the recorded one."""
+    chosen = file_catalog(sessions, files).filter("kind = 'segmented'").select("id", "file_id")
+
+    def cells(tissue: int) -> Column:
+        return F.size(F.filter("data", lambda v: v == tissue)).cast("long")
+
+    counts = chosen.join(arrays.filter(F.col("data").isNotNull()), "file_id").select(
+        "id", "file_id", cells(1).alias("csf"), cells(2).alias("grey"), cells(3).alias("white"))
+    brain = F.col("grey") + F.col("white")
+    share = brain / F.nullif(F.col("csf") + brain, F.lit(0))
+    return counts.join(sessions.select("id", "nwbv"), "id").withColumn("brain_fraction", share).select(
+        "id", "file_id", "csf", "grey", "white", "brain_fraction", "nwbv", (F.col("brain_fraction") - F.col("nwbv")).alias("gap"))
+
+
 def files_without_data(chosen: DataFrame, arrays: DataFrame) -> DataFrame:
     """Chosen files that have no decoded array."""
     return chosen.join(arrays.select("file_id"), "file_id", "left_anti")

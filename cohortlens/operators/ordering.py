@@ -25,6 +25,18 @@ def _group_key(df: DataFrame, group_cols: list[str]) -> tuple[DataFrame, list[st
     return df.withColumn("_all", F.lit(0)), ["_all"]
 
 
+def join_per_group(df: DataFrame, per_group: DataFrame, group_cols: list[str], how: str = "inner") -> DataFrame:
+    """Attach ``per_group``, which has one row per group, to all rows of ``df``.
+
+    Each group's row is copied once for each shuffle partition and rows are dealt to the copies
+    by their content, so that a group with most of the rows is spread over all tasks.
+    """
+    copies = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = per_group.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    dealt = df.withColumn("_copy", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(copies)).cast("int"))
+    return dealt.join(spread, [*group_cols, "_copy"], how).drop("_copy")
+
+
 def with_buckets(df: DataFrame, group_cols: list[str], key: str, n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``_bucket``: a value-range bucket of numeric ``key`` within each group,
     non-decreasing in ``key``."""
@@ -33,7 +45,7 @@ def with_buckets(df: DataFrame, group_cols: list[str], key: str, n_buckets: int
         F.percentile_approx(F.col(key).cast("double"), probs, 10000).alias("_bounds")
     )
     k = F.col(key).cast("double")
-    return df.join(bounds, group_cols).withColumn(
+    return join_per_group(df, bounds, group_cols).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < k))
     ).drop("_bounds")
 

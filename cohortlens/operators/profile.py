@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.operators.ordering import prefix_sums
+from cohortlens.operators.ordering import join_per_group, prefix_sums
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -82,7 +82,7 @@ def exact_quantiles(long_df: DataFrame, group_col: str, value_col: str, probs: l
     counts = vals.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c"))
     placed = prefix_sums(counts, [group_col], value_col, ["_c"])
     n = counts.groupBy(group_col).agg(F.sum("_c").alias("_n"))
-    placed = placed.join(n, group_col)
+    placed = join_per_group(placed, n, [group_col])
     aggs = []
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("_n") - 1)

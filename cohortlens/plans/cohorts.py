@@ -22,9 +22,9 @@ def scan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_scans(read_table(spark, data_dir, "scan_catalog"))
 
 
-def baseline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_rows(spark: SparkSession, data_dir: str, groups: list[str] | None = None) -> DataFrame:
     """The labelled baseline-visit cohort as a plan (nothing written)."""
-    return C.baseline_visits(read_table(spark, data_dir, "clinical_visits"))
+    return C.baseline_visits(read_table(spark, data_dir, "clinical_visits"), groups=groups)
 
 
 def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -48,10 +48,13 @@ def scan_cohort(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     return _stored(spark, scan_rows(spark, data_dir), out or output_path(spark, "scan_cohort"))
 
 
-def baseline_cohort(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def baseline_cohort(
+    spark: SparkSession, data_dir: str, out: str | None = None, groups: list[str] | None = None,
+) -> DataFrame:
     """Labelled baseline visits of first-phase subjects, unused columns dropped,
-    written as a table to ``out`` (default: the output folder) and returned as stored."""
-    return _stored(spark, baseline_rows(spark, data_dir), out or output_path(spark, "baseline_cohort"))
+    written as a table to ``out`` (default: the output folder) and returned as stored.
+    ``groups`` keeps some baseline diagnoses only."""
+    return _stored(spark, baseline_rows(spark, data_dir, groups), out or output_path(spark, "baseline_cohort"))
 
 
 def merge_export(export: DataFrame, table: str) -> int:
@@ -178,7 +181,11 @@ FROM r WHERE rn = 1 AND "group" IN ('AD', 'CN')
 BASELINE_COHORT_SQL = """
 WITH b AS (SELECT * FROM clinical_visits WHERE month = 0 AND colprot = 'ADNI1'),
 r AS (
-  SELECT *, row_number() OVER (PARTITION BY ptid ORDER BY update_stamp DESC, examdate ASC NULLS LAST) AS rn FROM b
+  SELECT *, row_number() OVER (PARTITION BY ptid ORDER BY update_stamp DESC, examdate ASC NULLS LAST,
+    age DESC NULLS LAST, ptgender DESC NULLS LAST, pteducat DESC NULLS LAST, apoe4 DESC NULLS LAST, abeta DESC NULLS LAST,
+    tau DESC NULLS LAST, ptau DESC NULLS LAST, adas11 DESC NULLS LAST, adas13 DESC NULLS LAST, mmse DESC NULLS LAST,
+    ravlt_immediate DESC NULLS LAST, ventricles DESC NULLS LAST, hippocampus DESC NULLS LAST, wholebrain DESC NULLS LAST,
+    entorhinal DESC NULLS LAST, coalesce(dx_bl IN ('AD', 'MCI'), false) DESC) AS rn FROM b
 )
 SELECT ptid AS id, age, ptgender, pteducat, apoe4, abeta, tau, ptau, adas11, adas13, mmse,
   ravlt_immediate, ventricles, hippocampus, wholebrain, entorhinal,

@@ -94,6 +94,17 @@ def volume_ingest(
     return spark.read.parquet(path)
 
 
+def tissue_volumes(spark: SparkSession, data_dir: str, missing_out: str | None = None) -> DataFrame:
+    """Fluid, grey and white matter of each session's segmented volume, and its brain fraction against the recorded one.
+
+    Cohort ids without a decoded segmented volume are written as CSV to ``missing_out`` (default: the output folder).
+    """
+    sessions = session_rows(spark, data_dir)
+    out = I.tissue_volumes(sessions, _files(spark, data_dir), _arrays(spark, data_dir))
+    write_csv(sessions.select("id").join(out, "id", "left_anti"), missing_out or output_path(spark, "tissue_volumes_missing"))
+    return out
+
+
 def plane_ingest(spark: SparkSession, data_dir: str, plane: str = "all") -> DataFrame:
     """Session preview images routed to a plane by file suffix."""
     return I.plane_previews(_files(spark, data_dir), _arrays(spark, data_dir), plane)
@@ -399,3 +410,19 @@ j AS (SELECT ch.*, CASE WHEN len(shape) > 3 AND shape[-1] = 1 THEN shape[1:len(s
 SELECT id, dataset, file_id, shape, data,
   list_transform(data, lambda x: CASE WHEN list_max(data) = 0 THEN NULL ELSE x / list_max(data) END) AS normalized FROM j
 """
+
+TISSUE_VOLUMES_SQL = f"""
+WITH s AS ({SESSION_COHORT_SQL}),
+c AS (
+  SELECT s.id, s.nwbv, f.file_id, row_number() OVER (PARTITION BY s.id ORDER BY f.path DESC) AS pick
+  FROM s JOIN image_files f ON starts_with(f.path, 'oasis/' || s.id || '/FSL_SEG/') AND ends_with(f.path, 'fseg.img')
+),
+n AS (
+  SELECT c.id, c.file_id, c.nwbv, len(list_filter(data, lambda x: x = 1)) AS csf, len(list_filter(data, lambda x: x = 2)) AS grey,
+    len(list_filter(data, lambda x: x = 3)) AS white
+  FROM c JOIN image_arrays a USING (file_id) WHERE pick = 1 AND data IS NOT NULL
+)
+SELECT id, file_id, csf, grey, white, (grey + white) / nullif(csf + grey + white, 0) AS brain_fraction, nwbv,
+  (grey + white) / nullif(csf + grey + white, 0) - nwbv AS gap
+FROM n
+"""

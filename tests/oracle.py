@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -34,6 +35,8 @@ def _norm(v):
         return round(f, 6)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
+    if type(v) is datetime.date:
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").value // 1000 if v.tzinfo else v.value // 1000
     if hasattr(v, "isoformat") and hasattr(v, "tzinfo"):

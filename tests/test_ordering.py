@@ -53,3 +53,17 @@ def test_top_per_group_and_sample(spark):
     s1 = exact_sample(df, 10, 3, ["v"]).toPandas()
     s2 = exact_sample(df.repartition(5), 10, 3, ["v"]).toPandas()
     assert len(s1) == 10 and set(s1.v) == set(s2.v)
+
+
+def test_rows_of_one_group_are_spread(spark):
+    from cohortlens.operators.ordering import join_per_group, prefix_sums
+
+    rows = spark.range(5000).selectExpr("if(id < 4990, 'hot', 'cold') AS g", "id AS k", "1L AS n")
+    sizes = rows.groupBy("g").count()
+    got = join_per_group(rows.hint("merge"), sizes, ["g"])
+    assert got.columns == ["g", "k", "n", "count"]
+    assert {(r["g"], r["count"]) for r in got.collect()} == {("hot", 4990), ("cold", 10)} and got.count() == 5000
+    plan = got._jdf.queryExecution().toString()
+    assert "hashpartitioning(g" in plan and "_copy" in plan.split("SortMergeJoin")[-1]
+    before = prefix_sums(rows, ["g"], "k", ["n"]).collect()
+    assert all(r.before_n == (r.k if r.g == "hot" else r.k - 4990) for r in before)
