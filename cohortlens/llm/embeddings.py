@@ -1,12 +1,12 @@
-"""Near-duplicate embeddings by product quantisation, with exact cosines.
+"""Near-duplicate embeddings by product quantisation, with every link found.
 
 Unit vectors lie in coarse inverted lists, each under its nearest centroid. What remains after
 the centroid is cut into subspaces and stored as one code byte for each. A vector looks into its
 own list and those whose border, the plane midway between two centroids, is near. Where two
 linked vectors lie in different lists, one of them is at most half the link's length from the
-border; in many dimensions nearly always much less, so a fixed share of that length is enough.
-In a list, distances to codes come from a table of subspace distances. A code's own error is known, so a code that is
-too far even without its error cannot be a link; for the rest the exact cosine decides.
+border, so looking that far finds every link. In a list, distances to codes come from a table of
+subspace distances. A code's own error is known, so a code that is too far even without its
+error cannot be a link; for the rest the exact cosine decides.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.components import components
 from cohortlens.llm.storage import stored
 
-REACH = 0.25  # of a link's greatest length; 0.5 finds every link for certain
+REACH = 0.5  # of a link's greatest length; the least that finds every link
 SAMPLE = 20_000  # vectors that centroids and codes are fitted on; all vectors are indexed
 MOST_LISTS = 4096
 SUBSPACES, CODES = 8, 64
