@@ -1,18 +1,16 @@
-"""Score texts with a Katz backoff model of word pairs, learned from the same corpus.
+"""Score texts with a Katz backoff model of word sequences, learned from the same corpus.
 
-A word's probability after another is its Good-Turing discounted count there. What discounts
+A word's probability after others is its Good-Turing discounted count there. What discounts
 save, and one count set aside for the unseen, goes to words never seen there, in proportion to
-their own frequency and exactly normalised.
+their probability after one word less and exactly normalised.
 
-Tokens are dealt by word, in packed blocks, so that all of a word's pairs lie together: its
-frequency and its pairs' counts are then known where its occurrences are. What depends on the
-word before it is split off. The count of that word is added where the word itself lies, and
-its backoff weight, from a table of all words, is joined only to pairs that training never saw.
+Spark counts the sequences, adding up within tasks first, so a frequent word costs no task more
+than a rare one. Each distinct sequence gets its probability once, from shorter ones to longer
+ones, and is then joined to the places where texts have it; joins split frequent sequences.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +18,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.storage import documents, stored
+from cohortlens.llm.storage import documents, row_key, stored
 
 DISCOUNTED = 5  # counts up to this are discounted
+CHUNK = 200_000  # tokens handed to Spark at once, or one text
 
 
 class _Words(dict):
@@ -40,144 +39,30 @@ class _Words(dict):
 START, END = b"\r", b"\n"  # no word has white space
 
 
-def pack(**columns: np.ndarray) -> bytes:
-    """Columns of numbers, compressed; sorted ones as steps, and each number's bytes apart."""
-    import zstandard
-
-    out = io.BytesIO()
-    for name, values in columns.items():
-        if name.startswith("sorted_"):
-            values = np.diff(values, prepend=values.dtype.type(0))
-        np.save(out, np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T)
-        np.save(out, np.array(f"{name} {values.dtype.str}"))
-    return zstandard.ZstdCompressor().compress(out.getvalue())
-
-
-def unpack(data: bytes) -> dict[str, np.ndarray]:
-    import zstandard
-
-    source, out = io.BytesIO(zstandard.ZstdDecompressor().decompress(data)), {}
-    end = source.getbuffer().nbytes
-    while source.tell() < end:
-        planes = np.load(source)
-        name, kind = str(np.load(source)).split()
-        values = np.ascontiguousarray(planes.T).view(kind).ravel()
-        out[name] = np.cumsum(values, dtype=values.dtype) if name.startswith("sorted_") else values
-    return out
-
-
-def _blocks(parts: int):
-    """Tokens of a batch of documents, sorted by word and the word before, in one block for each range of words."""
-
-    starts = np.array([(p << 64) // parts for p in range(parts)], np.uint64)  # of equal ranges of hashes
+def _sequences(order: int):
+    """Each token of each text with the ``order - 1`` words before it; ``w1`` is the token itself."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, at = _Words(), 0
-        for batch in batches:
-            if not len(batch):
-                continue
-            texts = []
-            for text in batch["text"]:
-                words = [*text.encode().lower().split(), END]
-                texts.append(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)))
-            sizes, word = np.array([len(t) for t in texts]), np.concatenate(texts)
-            del texts
-            before = np.roll(word, 1)
-            before[np.cumsum(sizes) - sizes] = known[START]
-            doc = np.repeat(np.arange(len(batch), dtype=np.uint32), sizes)
-            order = np.lexsort((before, word))
-            word = word[order]  # one after the other, so that only one is there twice
-            before = before[order]
-            doc = doc[order]
-            del order
-            edges = [*np.searchsorted(word, starts), len(word)]
-            first = (int(batch["part"].iloc[0]) << 40) + at
-            at += len(batch)
-            own = int(batch["part"].iloc[0]) % parts  # one block also says which documents these are
-            for p in range(parts):
-                w, b, d = (x[edges[p]:edges[p + 1]] for x in (word, before, doc))
-                if not len(w) and p != own:
-                    continue
-                new = np.concatenate([[True], (w[1:] != w[:-1]) | (b[1:] != b[:-1])])[:len(w)]
-                n = np.diff(np.flatnonzero(new), append=len(w)).astype(np.uint32)
-                w_of, w_n = np.unique(w[new], return_counts=True)
-                b_of, b_at = np.unique(b[new], return_inverse=True)
-                docs = {}
-                if p == own:
-                    ids = batch["doc_id"].astype("Int64")
-                    docs = {"ids": ids.fillna(0).to_numpy("i8"), "no_id": ids.isna().to_numpy(np.uint8),
-                            "sizes": sizes.astype(np.uint32)}
-                yield pd.DataFrame({"part": [p], "first": [first], "n_docs": [len(batch)], "block": [pack(
-                    sorted_word=w_of, pairs=w_n.astype(np.uint32), sorted_before=b_of, before=b_at.astype(np.uint32),
-                    n=n, doc=d.astype(np.uint16 if len(batch) < 65536 else np.uint32),
-                    train=batch["train"].to_numpy().astype(np.uint8), **docs)]})
-
-    return run
-
-
-def _count():
-    """All pairs of a range of words: what documents get from them, and what they add to the weights of words before."""
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        blocks = [unpack(b) for b in rows["block"]]
-        word = np.concatenate([np.repeat(b["sorted_word"], b["pairs"]) for b in blocks])
-        before = np.concatenate([b["sorted_before"][b["before"]] for b in blocks])
-        n = np.concatenate([b["n"] for b in blocks])
-        shift = np.concatenate([[0], np.cumsum(rows["n_docs"])])
-        doc = np.concatenate([b["doc"].astype(np.int64) + s for b, s in zip(blocks, shift)])
-        train = np.concatenate([b["train"] for b in blocks])
-        # The same pair from several blocks is one pair.
-        order = np.lexsort((before, word))
-        w, b = word[order], before[order]
-        new = np.concatenate([[True], (w[1:] != w[:-1]) | (b[1:] != b[:-1])])[:len(w)]
-        pair = np.empty(len(w), np.int64)
-        pair[order] = np.cumsum(new) - 1
-        w, b = w[new], b[new]
-        new_word = np.concatenate([[True], w[1:] != w[:-1]])[:len(w)]
-        word_of = np.cumsum(new_word) - 1
-        token = np.repeat(pair, n)
-        count = np.bincount(token, train[doc], len(w)).astype(np.int64)
-        word_count = np.bincount(word_of, count, int(new_word.sum())).astype(np.int64)
-        frequency = word_count[word_of]
-        # What each document gets: a sum over its tokens here, and numbers of tokens of each kind.
-        total = int(shift[-1])
-        seen, c = count[token] > 0, count[token]
-        log_word = np.log10(frequency + 1.0)
-        per_doc = {
-            "base": np.bincount(doc, log_word[token], total),
-            "pairs": np.bincount(doc, np.where(seen, np.log10(np.maximum(c, 1)), log_word[token]), total),
-            "known": np.bincount(doc, frequency[token] > 0, total),
-            "unseen": np.bincount(doc, ~seen, total),
-        }
-        for r in range(1, DISCOUNTED + 1):
-            per_doc[f"r{r}"] = np.bincount(doc, c == r, total)
-        per_doc = {k: v if k in ("base", "pairs") else v.astype(np.uint32) for k, v in per_doc.items()}
-        out = []
+        known = _Words()
+        held, size = [], 0
 
-        def put(kind: str, first: int, **columns: np.ndarray) -> None:
-            out.append((kind, first, pack(**columns)))
+        def flush() -> pd.DataFrame:
+            sizes = [len(words) - order + 1 for _, _, words in held]
+            out = {"key": np.repeat([key for key, _, _ in held], sizes), "train": np.repeat([t for _, t, _ in held], sizes)}
+            for i in range(order, 0, -1):
+                out[f"w{i}"] = np.concatenate([words[order - i:len(words) - i + 1] for _, _, words in held])
+            return pd.DataFrame(out)
 
-        for first, s, e in zip(rows["first"], shift[:-1], shift[1:]):
-            put("docs", int(first), **{k: v[s:e] for k, v in per_doc.items()})
-        for first, block in zip(rows["first"], blocks):
-            if "ids" in block:
-                put("names", int(first), **{k: block[k] for k in ("ids", "no_id", "sizes", "train")})
-        # Each word before: the frequencies that its seen successors have, and how many have each low count.
-        had = count > 0
-        names, at = np.unique(b[had], return_inverse=True)
-        low = {f"r{r}": np.bincount(at, count[had] == r, len(names)).astype(np.uint32) for r in range(1, DISCOUNTED + 1)}
-        mass = np.bincount(at, frequency[had] + 1.0, len(names)).astype(np.uint64)
-        unseen = np.flatnonzero(~seen)
-        asks = b[token[unseen]]
-        order = np.argsort(asks, kind="stable")
-        asks, asked_by = asks[order], doc[unseen][order]
-        starts = np.array(rows["first"])[np.searchsorted(shift, asked_by, "right") - 1]
-        asked_by = asked_by - shift[np.searchsorted(shift, asked_by, "right") - 1] + starts
-        put("after", 0, sorted_before=names, mass=mass, **low)
-        put("asks", 0, sorted_before=asks, doc=asked_by)
-        counts = np.bincount(np.minimum(count, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2]
-        put("totals", 0, counts=counts, words=np.array([(word_count > 0).sum(), word_count.sum()], np.int64))
-        return pd.DataFrame(out, columns=["kind", "first", "block"])
+        for batch in batches:
+            for key, train, text in zip(batch["key"], batch["train"], batch["text"]):
+                words = [START] * (order - 1) + text.encode().lower().split() + [END]
+                held.append((key, train, np.fromiter(map(known.__getitem__, words), np.uint64, len(words)).view("i8")))
+                size += len(words)
+                if size >= CHUNK:
+                    yield flush()
+                    held, size = [], 0
+        if held:
+            yield flush()
 
     return run
 
@@ -196,77 +81,62 @@ def discounts(counts: list[int]) -> list[float]:
     return out
 
 
-def _rows_after(discount: list[float]):
-    """What discounts save after each word, and how often its seen successors occur, by range of successors."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in (unpack(b) for batch in batches for b in batch["block"]):
-            saved = sum((1 - d) * r * block[f"r{r}"] for r, d in enumerate(discount, 1))
-            yield pd.DataFrame({"before": block["sorted_before"].view("i8"), "saved": saved, "mass": block["mass"].astype(float)})
-
-    return run
-
-
-def _rows_asking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The word before and the document of each pair that training never saw."""
-    for block in (unpack(b) for batch in batches for b in batch["block"]):
-        yield pd.DataFrame({"before": block["sorted_before"].view("i8"), "row": block["doc"]})
+def _probabilities(counts: DataFrame, words: list[str], n_events: int) -> DataFrame:
+    """Adds to each sequence of ``counts`` its last word's probability ``p`` after the others.
 
-
-def _sums(discount: list[float], n_events: int):
-    """Adds up what all ranges of words give to a block of documents."""
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [unpack(b) for b in rows["block"][rows["kind"] == "docs"]]
-        total = {k: sum(p[k].astype(np.float64) for p in parts) for k in parts[0]}
-        names = unpack(rows["block"][rows["kind"] == "names"].iloc[0])
-        tokens = names["sizes"].astype(np.int64)
-        base = total["base"] - tokens * np.log10(n_events)
-        score = total["pairs"] - total["unseen"] * np.log10(n_events)
-        for r, d in enumerate(discount, 1):
-            score += total[f"r{r}"] * np.log10(d)
-        score -= total["base"]  # counts of the words before; a text's start has the same count as its end
-        return pd.DataFrame({
-            "row": rows["first"].iloc[0] + np.arange(len(tokens)), "doc_id": pd.arrays.IntegerArray(names["ids"], names["no_id"].astype(bool)),
-            "held_out": names["train"] == 0, "n_tokens": tokens, "n_known": total["known"].astype(np.int64),
-            "base_score": base, "score": score})
-
-    return run
-
-
-def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    ``single`` is that word's probability by itself, ``known`` whether training has it.
+    """
+    if len(words) == 1:
+        p = (F.col("n") + 1) / F.lit(float(n_events))
+        return counts.select(*words, p.alias("p"), p.alias("single"), (F.col("n") > 0).cast("long").alias("known"))
+    context, rest = words[:-1], words[1:]
+    shorter = _probabilities(stored(counts.groupBy(*rest).agg(F.sum("n").alias("n")), "word-counts"), rest, n_events)
+    sizes = {r.n: r["count"] for r in counts.where(F.col("n").between(1, DISCOUNTED + 1)).groupBy("n").count().collect()}
+    kept = F.col("n").cast("double")
+    for r, d in enumerate(discounts([sizes.get(r, 0) for r in range(1, DISCOUNTED + 2)]), 1):
+        kept = F.when(F.col("n") == r, F.lit(r * d)).otherwise(kept)
+    joined = counts.join(shorter, rest).withColumn("kept", kept)
+    after = joined.where("n > 0").groupBy(*context).agg(
+        (F.sum("n") + 1).alias("total"), (F.sum(F.col("n") - F.col("kept")) + 1).alias("saved"), F.sum("p").alias("mass"))
+    # After words that training never saw together, the shorter sequence decides alone.
+    weight = F.coalesce(F.col("saved") / F.col("total") / (1 - F.col("mass")), F.lit(1.0))
+    return joined.join(after, context, "left").select(
+        *words, F.when(F.col("n") > 0, F.col("kept") / F.col("total")).otherwise(weight * F.col("p")).alias("p"), "single", "known")
+
+
+def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2) -> DataFrame:
     """Log10 probabilities of all texts under a model learned from the rows where ``train`` holds.
 
     A-Z are lower-cased, words lie between blanks, and each text ends with a token of its own.
-    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens of words seen in training),
-    ``train_tokens``, ``base_score`` (single words, one added to each count) and ``score``.
+    The model has sequences of up to ``order`` words. Returns ``doc_id``, ``held_out``,
+    ``n_tokens``, ``n_known`` (tokens of words seen in training), ``train_tokens``,
+    ``base_score`` (single words, one added to each count) and ``score``.
 
     A null text has the end token alone; where ``train`` is null a row is held out; repeated
     rows count each. With nothing to learn from, all words are equally unknown. An empty
     table gives an empty result.
     """
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = [f"w{i}" for i in range(order, 0, -1)]
     rows = docs.select(
-        F.spark_partition_id().alias("part"), F.col(id_col).cast("long").alias("doc_id"),
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    blocks = rows.mapInPandas(_blocks(parts), "part int, first long, n_docs int, block binary")
-    model = stored(blocks.groupBy("part").applyInPandas(_count(), "kind string, first long, block binary"), "word-pairs")
-    found = [unpack(r.block) for r in model.where("kind = 'totals'").select("block").collect()]  # one small row a range
-    counts = np.sum([t["counts"] for t in found], 0).tolist() if found else [0] * (DISCOUNTED + 1)
-    n_words, n_tokens = np.sum([t["words"] for t in found], 0).tolist() if found else (0, 0)
-    discount, n_events = discounts(counts), n_tokens + n_words + 1
-    after = model.where("kind = 'after'").select("block").mapInPandas(_rows_after(discount), "before long, saved double, mass double")
-    weights = stored(after.groupBy("before").agg(
-        F.log10((1 + F.sum("saved")) / (1 - F.sum("mass") / n_events)).alias("weight")), "backoff-weights")
-    # A word that training never saw has a weight of 1, whose logarithm adds nothing.
-    backed_off = model.where("kind = 'asks'").select("block").mapInPandas(_rows_asking, "before long, row long").join(
-        weights, "before").groupBy("row").agg(F.sum("weight").alias("value"))
-    sums = model.where("kind in ('docs', 'names')").groupBy("first").applyInPandas(
-        _sums(discount, n_events),
-        "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    return sums.join(backed_off, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score",
-        (F.col("score") + F.coalesce("value", F.lit(0.0))).alias("score"))
+        F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        F.coalesce(train, F.lit(False)).cast("long").alias("train")).withColumn("key", row_key("doc_id", "text"))
+    tokens = rows.select("key", "train", "text").mapInPandas(
+        _sequences(order), "key long, train long, " + ", ".join(f"{w} long" for w in words))
+    counts = stored(tokens.groupBy(*words).agg(F.sum("train").alias("n")), "word-sequences")
+    single = counts.groupBy("w1").agg(F.sum("n").alias("n")).where("n > 0")
+    n_words, n_tokens = single.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    end = int(np.uint64(_Words()[END]).view("i8"))
+    name = F.xxhash64(*words).alias("name")
+    found = _probabilities(counts, words, n_tokens + n_words + 1).select(
+        name, F.log10("p").alias("score"), F.log10("single").alias("base_score"), "known", (F.col("w1") == end).cast("long").alias("ends"))
+    # Equal rows share a key; each has one end, which tells how many they are.
+    sums = tokens.select("key", name).join(found, "name").groupBy("key").agg(
+        F.sum("ends").alias("copies"), F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"),
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
+    each = lambda c: (F.col(c) / F.col("copies")).alias(c)
+    return rows.select("key", "doc_id", (F.col("train") == 0).alias("held_out")).join(sums, "key").select(
+        "doc_id", "held_out", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
+        F.lit(n_tokens).cast("long").alias("train_tokens"), each("base_score"), each("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

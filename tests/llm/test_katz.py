@@ -73,6 +73,13 @@ def test_odd_texts(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_no_task_gathers_a_frequent_word(spark):
+    docs = spark.createDataFrame([(i, "b " * 50) for i in range(20)], "doc_id long, text string")
+    plan = score_texts(docs, F.lit(True))._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "InPandas" in plan
+    assert "GroupsInPandas" not in plan
+
+
 def test_all_documents(spark, small):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{small}/documents.parquet").collect()]
     got = document_scores(spark, small).collect()
