@@ -9,8 +9,9 @@ fewer strings:
    hundred-byte runs. Equal strings always meet under the same piece.
 2. Spark groups the runs by that piece. A run whose piece is unique holds no repeat, and one
    that occurs again as a whole is all repeats; neither is looked at further.
-3. Only runs that share their piece but differ get their bytes back. Under each piece, names
-   double until they span the full length, and equal names are the repeats.
+3. Only runs that share their piece but differ get their bytes back. Names double within each
+   run until they span the full length, and Spark counts them: equal names are the repeats. So
+   no task needs all runs of a piece, however many texts have it.
 
 Names are 64-bit hashes instead of dense ranks, so they need no sort of their own.
 """
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.storage import documents, row_key, stored
@@ -113,61 +114,35 @@ def _filed(length: int):
     return run
 
 
-def _again(length: int):
-    """Among runs under one piece, which Spark has sorted side by side: the parts that other runs repeat."""
-
-    def group(rows: pd.DataFrame) -> pd.DataFrame:
-        data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
-        ends = np.cumsum(rows["size"].to_numpy())
-        found = names(data, length)
-        run = np.repeat(np.arange(len(rows)), rows["size"].to_numpy())
-        inside = run[:len(found)] == run[length - 1:]
-        at = np.flatnonzero(inside)
-        _, which, n = np.unique(found[at], return_inverse=True, return_counts=True)
-        hit = at[n[which] > 1]
-        edge = np.flatnonzero((np.diff(hit) != 1) | (np.diff(run[hit]) != 0)) + 1
-        first, last = hit[np.concatenate([[0], edge])] if len(hit) else hit, hit[np.concatenate([edge - 1, [-1]])] if len(hit) else hit
-        of = run[first]
-        begin = (ends - rows["size"].to_numpy())[of]
-        return pd.DataFrame({"key": rows["key"].to_numpy()[of], "start": rows["start"].to_numpy()[of] + first - begin,
-                             "stop": rows["start"].to_numpy()[of] + last - begin + length})
+def _named(length: int):
+    """The name and place of every string in the runs that ``wanted`` lists of a text."""
+
+    def flush(held: list[tuple[int, int, bytes]]) -> pd.DataFrame:
+        key, start, parts = zip(*held)
+        sizes = np.array([len(part) for part in parts])
+        found = names(np.frombuffer(b"".join(parts), np.uint8), length)
+        first, n = np.cumsum(sizes) - sizes, sizes - length + 1
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        return pd.DataFrame({"name": found[np.repeat(first, n) + within].view("i8"), "key": np.repeat(key, n),
+                             "start": np.repeat(start, n) + within})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Equal strings lie under one piece, so all pieces that have ended are compared together.
-        held: list[pd.DataFrame] = []
+        held, size = [], 0
         for batch in batches:
-            if not len(batch):
-                continue
-            piece = batch["piece"].to_numpy()
-            last = int(np.searchsorted(piece, piece[-1]))
-            if held and (last or held[0]["piece"].iloc[0] != piece[0]):
-                yield group(pd.concat([*held, batch.iloc[:last]]))
-                held = []
-            elif last:
-                yield group(batch.iloc[:last])
-            held.append(batch.iloc[last:])
+            for key, text, wanted in zip(batch["key"], batch["text"], batch["wanted"]):
+                data = text.encode()
+                for w in wanted:
+                    held.append((key, w["start"], data[w["start"]:w["start"] + w["size"]]))
+                    size += w["size"]
+                    if size >= CHUNK // 8:
+                        yield flush(held)
+                        held, size = [], 0
         if held:
-            yield group(pd.concat(held))
+            yield flush(held)
 
     return run
 
 
-def _bytes_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes of each run that ``wanted`` lists of a text."""
-    for batch in batches:
-        rows, size = [], 0
-        for text, wanted in zip(batch["text"], batch["wanted"]):
-            data = text.encode()
-            for w in wanted:
-                rows.append((w["piece"], w["key"], w["start"], w["size"], data[w["start"]:w["start"] + w["size"]]))
-                size += w["size"]
-            if size > CHUNK:
-                yield pd.DataFrame(rows, columns=["piece", "key", "start", "size", "bytes"])
-                rows, size = [], 0
-        if rows:
-            yield pd.DataFrame(rows, columns=["piece", "key", "start", "size", "bytes"])
-
-
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -199,11 +174,14 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     repeated = filed.join(kinds.where("n > 1").select("piece", "whole"), ["piece", "whole"]).select(
         "key", "start", (F.col("start") + F.col("size")).alias("stop"))
     shared = kinds.groupBy("piece").agg(F.count("*").alias("kinds")).where("kinds > 1").select("piece")
-    wanted = kinds.join(shared, "piece").select("piece", "one.*").groupBy("key").agg(
-        F.collect_list(F.struct("piece", "key", "start", "size")).alias("wanted"))
-    texts = docs.select("key", "text").join(wanted, "key").drop("key")
-    runs_again = texts.mapInPandas(_bytes_of, "piece long, key long, start long, size int, bytes binary")
-    partly = runs_again.repartition("piece").sortWithinPartitions("piece").mapInPandas(_again(length), "key long, start long, stop long")
+    wanted = kinds.join(shared, "piece").select("one.*").groupBy("key").agg(
+        F.collect_list(F.struct("start", "size")).alias("wanted"))
+    named = docs.select("key", "text").join(wanted, "key").mapInPandas(_named(length), "name long, key long, start long")
+    again = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    # Neighbouring strings have the same distance to their rank, which makes one span of them.
+    rank = F.dense_rank().over(Window.partitionBy("key").orderBy("start"))
+    partly = named.join(again, "name").select("key", "start", (F.col("start") - rank).alias("span")).groupBy("key", "span").agg(
+        F.min("start").alias("start"), (F.max("start") + length).alias("stop")).drop("span")
     return repeated.unionByName(partly)
 
 

@@ -47,6 +47,16 @@ def test_equals_a_table_of_all_strings(spark, monkeypatch, chunk):
         assert remove_repeats(docs.limit(0), 40).count() == 0
 
 
+def test_no_task_gathers_the_runs_of_a_piece(spark):
+    rng = random.Random(3)
+    line = "a line of a licence that many texts have"  # made up, and shorter than what is removed
+    words = lambda: "".join(rng.choice("abcdef ") for _ in range(50))
+    rows = [(i, words() + line + words()) for i in range(200)] + [(200 + i, words() + line + " again, to the end") for i in range(3)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 48)
+    assert "REPARTITION_BY_COL" not in got._jdf.queryExecution().toString()
+    assert sorted((tuple(r) for r in got.collect()), key=str) == _expected(rows, 48)
+
+
 def test_all_documents(spark, small):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{small}/documents.parquet").collect()]
     assert sorted((tuple(r) for r in documents_without_repeats(spark, small).collect()), key=str) == _expected(rows, 400)
