@@ -18,7 +18,8 @@ from cohortlens.llm.storage import BLANKS, documents
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8  # words in a passage whose repeats count
 
-#: Frequent function words of English, French, German and Spanish.
+#: Languages whose frequent function words ``STOP_WORDS`` has; the share of those words says nothing about others.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the of and to in is that for it as was with be by on not he at this are or an from a "
     "le la les de des du et un une que qui en dans pour par sur est au il elle "
@@ -29,7 +30,7 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A text passes if ``measure`` lies between ``least`` and ``most``; null bounds are open."""
+    """A text passes if ``measure`` lies between ``least`` and ``most``; null bounds are open, null measures pass."""
 
     measure: str
     least: float | None = None
@@ -69,6 +70,7 @@ def _counted(docs: DataFrame, text_col: str) -> DataFrame:
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_stop_words": F.size(F.filter(lowered, lambda w: w.isin(STOP_WORDS))).cast("long"),
         "n_upper": F.length(F.regexp_replace(text, "[^A-Z]+", "")).cast("long"),
+        "_other_script": F.length(F.regexp_replace(text, "[[^\\p{L}\\p{M}]\\p{IsLatin}]+", "")),
         "_passages": passages,
     }).drop("_words", "_lines")
     return _with_repeats(second)
@@ -98,10 +100,19 @@ def _with_repeats(df: DataFrame) -> DataFrame:
     return fifth.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("_next", "_places")
 
 
-def score(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+def _has_stop_words(docs: DataFrame, lang_col: str) -> Column:
+    """Whether a text is in a language of ``STOP_WORDS``; without a language, if it is not mostly in another script."""
+    latin = 2 * F.col("_other_script") <= F.col("word_chars")
+    if lang_col not in docs.columns:
+        return latin
+    return F.coalesce(F.lower(F.substring_index(F.translate(lang_col, "_", "-"), "-", 1)).isin(*STOP_WORD_LANGUAGES), latin)
+
+
+def score(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` with counts, measures, ``base_failed`` and ``kept``, one row for each input row.
 
-    A null text counts as empty; texts of fewer than 20 words fail. Added columns replace
+    A null text counts as empty; texts of fewer than 20 words fail. ``stop_word_share`` is null
+    for texts in languages whose function words are not listed. Added columns replace
     columns of ``docs`` that have the same name (the text column is kept). An empty table
     gives an empty result.
     """
@@ -112,13 +123,14 @@ def score(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "tex
     measured = counted.withColumns({
         "mean_word_length": _share(F.col("word_chars"), n),
         "symbols_per_word": _share(F.col("n_symbols"), n),
-        "stop_word_share": _share(F.col("n_stop_words"), n),
+        "stop_word_share": F.when(_has_stop_words(docs, lang_col), _share(F.col("n_stop_words"), n)),
         "duplicate_line_share": _share(F.col("n_dup_lines"), F.col("n_lines")),
         "upper_case_share": _share(F.col("n_upper"), F.col("word_chars")),
         "base_failed": base_failed,
-    })
-    checks = [F.col(r.measure) >= r.least for r in rules if r.least is not None]
-    checks += [F.col(r.measure) <= r.most for r in rules if r.most is not None]
+    }).drop("_other_script")
+    passes = lambda check: F.coalesce(check, F.lit(True))
+    checks = [passes(F.col(r.measure) >= r.least) for r in rules if r.least is not None]
+    checks += [passes(F.col(r.measure) <= r.most) for r in rules if r.most is not None]
     return measured.withColumn("kept", reduce(lambda a, b: a & b, checks, ~F.col("base_failed")))
 
 
@@ -129,13 +141,13 @@ ADDED = {*COUNTS, "n_lines", "n_stop_words", "n_upper", "mean_word_length", "sym
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    scored = score(documents(spark, data_dir).select("doc_id", "text"))
-    return scored.drop("text")
+    scored = score(documents(spark, data_dir).select("doc_id", "text", "lang"))
+    return scored.drop("text", "lang")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with their own columns."""
-    scored = score(docs.select(F.struct(*docs.columns).alias("row"), F.col("text")))
+    scored = score(docs.select(F.struct(*docs.columns).alias("row"), *[c for c in ("text", "lang") if c in docs.columns]))
     # A column that depends on the task holds the filter above the projections; pushed below
     # them, it would repeat every measure it names, and theirs in turn.
     return scored.withColumn("task", F.spark_partition_id()).where("kept and task >= 0").select("row.*")

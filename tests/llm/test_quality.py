@@ -53,6 +53,15 @@ def test_rules_are_a_table(spark):
     assert score(docs.limit(0)).count() == 0
 
 
+def test_languages_without_listed_function_words(spark):
+    russian = " ".join(f"{w}{i}" for i in "абвгд" for w in ("слово", "город", "река", "дом", "лес"))
+    polish = " ".join(f"{w}{i}" for i in "abcde" for w in ("miasto", "rzeka", "dom", "las", "most"))
+    rows = [(1, russian, "ru"), (2, russian, None), (3, polish, "pl"), (4, polish, "en"), (5, polish, "de-AT"), (6, polish, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_good(docs).collect()) == [1, 2, 3]
+    assert [r.doc_id for r in score(docs.drop("lang")).where("kept").orderBy("doc_id").collect()] == [1, 2]
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_clean_documents_stay_and_junk_goes(spark, medium, label):
     labels = spark.read.parquet(f"{medium}/labels.parquet").where(f"quality = {label}")
