@@ -171,7 +171,8 @@ def identity_error(whitened: DataFrame) -> float | None:
 
 
 def squared_deviation(vector: Column, n: int, sums: list[int]) -> Column:
-    """Sum over dimensions of (n * x - sum)^2, exactly; null where it does not fit in a long."""
-    whole = "decimal(38,0)"
-    apart = F.zip_with(vector, F.array(*[F.lit(str(s)).cast(whole) for s in sums]), lambda x, s: (x.cast("decimal(19,0)") * F.lit(n).cast("decimal(18,0)") - s).cast("decimal(18,0)"))
-    return F.aggregate(apart, F.lit(0).cast(whole), lambda total, x: (total + x * x).cast(whole)).try_cast("long")
+    """Sum over dimensions of (n * x - sum)^2, exactly; null where a number on the way does not fit in a long."""
+    fits = all(abs(s) < 2**63 for s in sums)
+    apart = F.zip_with(vector, F.array(*[F.lit(s if fits else None).cast("long") for s in sums]),
+                       lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(n).cast("long")), s))
+    return F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))

@@ -65,6 +65,13 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def stored_table(df, name: str):
+    """``df`` written as Parquet under the shared checkpoint root and read back; later jobs restart from the files."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 OUTPUT_DIR_SETTING = "spark.cohortlens.output.dir"
 
 
