@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import evaluate as E
 from cohortlens.operators import history as H
+from cohortlens.operators.calibrate import isotonic
 from cohortlens.operators.ordering import exact_sample
 from cohortlens.plans.cohorts import COHORT_UNION_SQL, SESSION_COHORT_SQL, cohort_union, session_rows
 from cohortlens.session import output_path
@@ -21,6 +22,12 @@ def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.current_scores(read_table(spark, data_dir, "model_scores"))
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current score turned into the share of impaired subjects that scores like it stand for, by model."""
+    known = current_scores(spark, data_dir).where("prob is not null").select("id", "model", "prob", "y_true")
+    return isotonic(known, "model", "prob", "y_true")
+
+
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current prediction's stored truth checked against the subject's cohort label.
 

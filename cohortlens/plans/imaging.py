@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import tensors as TS
 from cohortlens.operators import imaging as I
 from cohortlens.operators import volumes as VO
+from cohortlens.operators.compare import cell_differences, nearest_images
 from cohortlens.operators.features import stratified_split as split_rows
 from cohortlens.operators.ordering import top_per_group
 from cohortlens.operators.segmentation import segment_slices
@@ -115,6 +116,20 @@ def labelled_folder_ingest(spark: SparkSession, data_dir: str, encoding: str = "
     return I.stage_images(_files(spark, data_dir), _arrays(spark, data_dir), encoding)
 
 
+def stage_image_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar training image of every test image of the stage folders, to expose copies across the split."""
+    images = labelled_folder_ingest(spark, data_dir)
+    whole = F.transform("pixels", lambda p: F.coalesce(F.round(p * 255), F.lit(0.0)).cast("int"))
+    found = nearest_images(images.select("file_id", "split", "stage_name", "shape", whole.alias("cells")), F.col("split") == "test", F.col("split") == "train")
+    return found.withColumn("distance", F.col("distance") / 255)
+
+
+def voxel_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the brains of impaired and healthy subjects of the session cohort differ in intensity, cell by cell."""
+    volumes = _volumes(spark, data_dir).where(F.col("dataset") == "OASIS").select("id", "shape", "normalized")
+    return cell_differences(volumes.join(session_rows(spark, data_dir).select("id", "label"), "id"))
+
+
 def slice_volumes(spark: SparkSession, data_dir: str, axis: int = 0, plane: int | None = None) -> DataFrame:
     """The same plane of every cohort volume along ``axis`` (default: that of ``PLANES``)."""
     return I.slice_volumes(_volumes(spark, data_dir), axis, PLANES[axis] if plane is None else plane)
