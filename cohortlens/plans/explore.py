@@ -171,6 +171,11 @@ def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.linear_trend(session_rows(spark, data_dir), "grp", "age", "nwbv")
 
 
+def trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of ``linear_trend`` at 20 ages each, with a 95% bootstrap band."""
+    return ST.trend_band(session_rows(spark, data_dir), "grp", "id", "age", "nwbv")
+
+
 def pairwise_relations(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Joint binned counts of each pair of session measures by label."""
     return ST.pairwise_bins(session_rows(spark, data_dir), SESSION_MEASURES, "label", bins).select(
