@@ -9,7 +9,7 @@ fewer strings:
    hundred-byte runs. Equal strings always meet under the same piece.
 2. Spark groups the runs by that piece. A run whose piece is unique holds no repeat, and one
    that occurs again as a whole is all repeats; neither is looked at further.
-3. Only runs that share their piece but differ get their bytes back. Names double within each
+3. Only runs that differ but share half a string next to their piece get their bytes back. Names double within each
    run until they span the full length, and Spark counts them: equal names are the repeats. So
    no task needs all runs of a piece, however many texts have it.
 
@@ -55,8 +55,8 @@ def names(data: np.ndarray, length: int) -> np.ndarray:
     return _pair(out[:len(data) - length + 1], out[length - size:]) if size < length else out
 
 
-def runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and stops of runs of neighbouring strings filed under the same piece, and the piece's name.
+def runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and stops of runs of neighbouring strings filed under the same piece, the piece's name, and its place.
 
     ``data`` holds texts side by side that end at ``ends``; no string crosses an end. A run
     covers all bytes of its strings.
@@ -66,7 +66,7 @@ def runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, n
     smallest = (piece & ~low) | np.arange(len(piece), dtype=np.uint64)  # of equal names the first in a string
     span, size = length - PIECE + 1, 1
     if len(piece) < span:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64)
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, int)
     while 2 * size <= span:
         smallest = np.minimum(smallest[:-size], smallest[size:])
         size *= 2
@@ -80,10 +80,14 @@ def runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, n
     # Within one text, strings that fit come first; those that would cross its end are cut off.
     fits = np.concatenate([[0], np.cumsum(inside)])
     good = fits[last] - fits[first]
-    return first[good > 0], (first + good + length - 1)[good > 0], piece[place[first[good > 0]]]
+    first, good = first[good > 0], good[good > 0]
+    return first, first + good + length - 1, piece[place[first]], place[first]
 
 
 def _filed(length: int):
+    """The runs of each text; ``after`` and ``before`` name the ``half`` bytes from their piece on and up to its end, 0 if the run has fewer."""
+    half = (length + PIECE) // 2
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from xxhash import xxh64_intdigest
 
@@ -92,12 +96,16 @@ def _filed(length: int):
         def flush() -> pd.DataFrame:
             joined = b"".join(part for _, _, part in held)
             ends = np.cumsum([len(part) for _, _, part in held])
-            start, stop, piece = runs(np.frombuffer(joined, np.uint8), ends, length)
+            start, stop, piece, place = runs(np.frombuffer(joined, np.uint8), ends, length)
             part = np.searchsorted(ends, start, "right")
             shift = np.array([at for _, at, _ in held]) - (ends - np.diff(ends, prepend=0))
-            whole = np.array([xxh64_intdigest(joined[a:b]) for a, b in zip(start.tolist(), stop.tolist())], np.uint64)
+            bounds = list(zip(start.tolist(), stop.tolist(), place.tolist()))
+            whole = np.array([xxh64_intdigest(joined[a:b]) for a, b, _ in bounds], np.uint64)
+            after = np.array([xxh64_intdigest(joined[p:p + half]) if p + half <= b else 0 for _, b, p in bounds], np.uint64)
+            before = np.array([xxh64_intdigest(joined[p + PIECE - half:p + PIECE]) if p + PIECE - half >= a else 0 for a, _, p in bounds], np.uint64)
             return pd.DataFrame({"key": np.array([k for k, _, _ in held])[part], "start": start + shift[part],
-                                 "size": (stop - start).astype("int32"), "piece": piece.view("i8"), "whole": whole.view("i8")})
+                                 "size": (stop - start).astype("int32"), "piece": piece.view("i8"), "whole": whole.view("i8"),
+                                 "after": after.view("i8"), "before": before.view("i8")})
 
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"]):
@@ -168,14 +176,16 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     ``key`` tells texts apart; equal rows may share it. Spans of a text can overlap and repeat.
     """
     filed = stored(docs.select("key", "text").mapInPandas(
-        _filed(length), "key long, start long, size int, piece long, whole long"), "runs")
+        _filed(length), "key long, start long, size int, piece long, whole long, after long, before long"), "runs")
     kinds = stored(filed.groupBy("piece", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "start", "size")).alias("one")), "run-kinds")
+        F.count("*").alias("n"), F.min(F.struct("key", "start", "size", "after", "before")).alias("one")), "run-kinds")
     repeated = filed.join(kinds.where("n > 1").select("piece", "whole"), ["piece", "whole"]).select(
         "key", "start", (F.col("start") + F.col("size")).alias("stop"))
-    shared = kinds.groupBy("piece").agg(F.count("*").alias("kinds")).where("kinds > 1").select("piece")
-    wanted = kinds.join(shared, "piece").select("one.*").groupBy("key").agg(
-        F.collect_list(F.struct("start", "size")).alias("wanted"))
+    # Around its piece, a string holds at least half of its bytes on one side. A run that shares neither half has no repeat.
+    sides = kinds.select("one", F.posexplode(F.array("one.after", "one.before")).alias("side", "half")).where("half != 0")
+    shared = sides.groupBy("side", "half").agg(F.count("*").alias("kinds")).where("kinds > 1").select("side", "half")
+    wanted = sides.join(shared, ["side", "half"]).groupBy("one.key").agg(
+        F.collect_set(F.struct("one.start", "one.size")).alias("wanted"))
     named = docs.select("key", "text").join(wanted, "key").mapInPandas(_named(length), "name long, key long, start long")
     again = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     # Neighbouring strings have the same distance to their rank, which makes one span of them.
