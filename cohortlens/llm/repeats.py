@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.storage import documents, row_key, stored
+from cohortlens.llm.storage import documents, row_key, stored_alone
 
 PIECE = 32
 CHUNK = 2 << 20  # bytes named at once
@@ -175,17 +175,17 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
     ``key`` tells texts apart; equal rows may share it. Spans of a text can overlap and repeat.
     """
-    filed = stored(docs.select("key", "text").mapInPandas(
+    filed = stored_alone(docs.select("key", "text").mapInPandas(
         _filed(length), "key long, start long, size int, piece long, whole long, after long, before long"), "runs")
-    kinds = stored(filed.groupBy("piece", "whole").agg(
+    kinds = stored_alone(filed.groupBy("piece", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "start", "size", "after", "before")).alias("one")), "run-kinds")
     repeated = filed.join(kinds.where("n > 1").select("piece", "whole"), ["piece", "whole"]).select(
         "key", "start", (F.col("start") + F.col("size")).alias("stop"))
     # Around its piece, a string holds at least half of its bytes on one side. A run that shares neither half has no repeat.
     sides = kinds.select("one", F.posexplode(F.array("one.after", "one.before")).alias("side", "half")).where("half != 0")
     shared = sides.groupBy("side", "half").agg(F.count("*").alias("kinds")).where("kinds > 1").select("side", "half")
-    wanted = sides.join(shared, ["side", "half"]).groupBy("one.key").agg(
-        F.collect_set(F.struct("one.start", "one.size")).alias("wanted"))
+    wanted = stored_alone(sides.join(shared, ["side", "half"]).groupBy("one.key").agg(
+        F.collect_set(F.struct("one.start", "one.size")).alias("wanted")), "wanted-runs")
     named = docs.select("key", "text").join(wanted, "key").mapInPandas(_named(length), "name long, key long, start long")
     again = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     # Neighbouring strings have the same distance to their rank, which makes one span of them.
@@ -204,7 +204,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("key"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spans = repeated_spans(rows, length).groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    spans = stored_alone(repeated_spans(rows, length).groupBy("key").agg(
+        F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans")), "repeated-spans")
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.join(spans, "key", "left").select("doc_id", "text", "spans").mapInPandas(
         _cut, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
