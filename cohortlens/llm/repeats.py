@@ -105,7 +105,7 @@ def _filed(length: int):
             before = np.array([xxh64_intdigest(joined[p + PIECE - half:p + PIECE]) if p + PIECE - half >= a else 0 for a, _, p in bounds], np.uint64)
             return pd.DataFrame({"key": np.array([k for k, _, _ in held])[part], "start": start + shift[part],
                                  "size": (stop - start).astype("int32"), "piece": piece.view("i8"), "whole": whole.view("i8"),
-                                 "after": after.view("i8"), "before": before.view("i8")})
+                                 "place": place + shift[part], "after": after.view("i8"), "before": before.view("i8")})
 
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"]):
@@ -176,23 +176,28 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     ``key`` tells texts apart; equal rows may share it. Spans of a text can overlap and repeat.
     """
     filed = stored_alone(docs.select("key", "text").mapInPandas(
-        _filed(length), "key long, start long, size int, piece long, whole long, after long, before long"), "runs")
+        _filed(length), "key long, start long, size int, piece long, whole long, place long, after long, before long"), "runs")
     kinds = stored_alone(filed.groupBy("piece", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "start", "size", "after", "before")).alias("one")), "run-kinds")
+        F.count("*").alias("n"), F.min(F.struct("key", "start", "size", "place", "after", "before")).alias("one")), "run-kinds")
     repeated = filed.join(kinds.where("n > 1").select("piece", "whole"), ["piece", "whole"]).select(
         "key", "start", (F.col("start") + F.col("size")).alias("stop"))
-    # Around its piece, a string holds at least half of its bytes on one side. A run that shares neither half has no repeat.
-    sides = kinds.select("one", F.posexplode(F.array("one.after", "one.before")).alias("side", "half")).where("half != 0")
+    # A string holds half of its bytes from its piece on, or else up to the piece's end. Where no other run has that half,
+    # the string has no repeat.
+    last, farthest = F.col("one.start") + F.col("one.size") - length, F.col("one.place") - (length - (length + PIECE) // 2)
+    halves = F.array(
+        F.struct(F.col("one.after").alias("half"), F.greatest("one.start", farthest).alias("first"), F.least("one.place", last).alias("last")),
+        F.struct(F.col("one.before").alias("half"), F.col("one.start").alias("first"), F.least(farthest - 1, last).alias("last")))
+    sides = kinds.select("one.key", F.posexplode(halves).alias("side", "of")).select("key", "side", "of.*").where("half != 0")
     shared = sides.groupBy("side", "half").agg(F.count("*").alias("kinds")).where("kinds > 1").select("side", "half")
-    wanted = stored_alone(sides.join(shared, ["side", "half"]).groupBy("one.key").agg(
-        F.collect_set(F.struct("one.start", "one.size")).alias("wanted")), "wanted-runs")
+    wanted = stored_alone(sides.where("first <= last").join(shared, ["side", "half"]).groupBy("key").agg(
+        F.collect_list(F.struct(F.col("first").alias("start"), (F.col("last") - F.col("first") + length).cast("int").alias("size"))).alias("wanted")), "wanted-runs")
     named = docs.select("key", "text").join(wanted, "key").mapInPandas(_named(length), "name long, key long, start long")
     again = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     # Neighbouring strings have the same distance to their rank, which makes one span of them.
     rank = F.dense_rank().over(Window.partitionBy("key").orderBy("start"))
     partly = named.join(again, "name").select("key", "start", (F.col("start") - rank).alias("span")).groupBy("key", "span").agg(
         F.min("start").alias("start"), (F.max("start") + length).alias("stop")).drop("span")
-    return repeated.unionByName(partly)
+    return stored_alone(repeated, "repeated-runs").unionByName(stored_alone(partly, "repeated-strings"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
