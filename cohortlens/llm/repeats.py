@@ -85,7 +85,10 @@ def runs(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, n
 
 
 def _filed(length: int):
-    """The runs of each text; ``after`` and ``before`` name the ``half`` bytes from their piece on and up to its end, 0 if the run has fewer."""
+    """The runs of each text; ``after`` and ``before`` name the ``half`` bytes from their piece on and up to its end, 0 if the run has fewer.
+
+    Next to the piece's own name, 32 bits are enough to tell most of them apart; a chance match only costs a look.
+    """
     half = (length + PIECE) // 2
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,11 +104,11 @@ def _filed(length: int):
             shift = np.array([at for _, at, _ in held]) - (ends - np.diff(ends, prepend=0))
             bounds = list(zip(start.tolist(), stop.tolist(), place.tolist()))
             whole = np.array([xxh64_intdigest(joined[a:b]) for a, b, _ in bounds], np.uint64)
-            after = np.array([xxh64_intdigest(joined[p:p + half]) if p + half <= b else 0 for _, b, p in bounds], np.uint64)
-            before = np.array([xxh64_intdigest(joined[p + PIECE - half:p + PIECE]) if p + PIECE - half >= a else 0 for a, _, p in bounds], np.uint64)
+            after = np.array([xxh64_intdigest(joined[p:p + half]) | 1 if p + half <= b else 0 for _, b, p in bounds], np.uint64)
+            before = np.array([xxh64_intdigest(joined[p + PIECE - half:p + PIECE]) | 1 if p + PIECE - half >= a else 0 for a, _, p in bounds], np.uint64)
             return pd.DataFrame({"key": np.array([k for k, _, _ in held])[part], "start": start + shift[part],
                                  "size": (stop - start).astype("int32"), "piece": piece.view("i8"), "whole": whole.view("i8"),
-                                 "place": place + shift[part], "after": after.view("i8"), "before": before.view("i8")})
+                                 "place": place + shift[part], "after": after.view("i8").astype("i4"), "before": before.view("i8").astype("i4")})
 
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"]):
@@ -176,7 +179,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     ``key`` tells texts apart; equal rows may share it. Spans of a text can overlap and repeat.
     """
     filed = stored_alone(docs.select("key", "text").mapInPandas(
-        _filed(length), "key long, start long, size int, piece long, whole long, place long, after long, before long"), "runs")
+        _filed(length), "key long, start long, size int, piece long, whole long, place long, after int, before int"), "runs")
     kinds = stored_alone(filed.groupBy("piece", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "start", "size", "place", "after", "before")).alias("one")), "run-kinds")
     repeated = filed.join(kinds.where("n > 1").select("piece", "whole"), ["piece", "whole"]).select(
@@ -187,9 +190,9 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     halves = F.array(
         F.struct(F.col("one.after").alias("half"), F.greatest("one.start", farthest).alias("first"), F.least("one.place", last).alias("last")),
         F.struct(F.col("one.before").alias("half"), F.col("one.start").alias("first"), F.least(farthest - 1, last).alias("last")))
-    sides = kinds.select("one.key", F.posexplode(halves).alias("side", "of")).select("key", "side", "of.*").where("half != 0")
-    shared = sides.groupBy("side", "half").agg(F.count("*").alias("kinds")).where("kinds > 1").select("side", "half")
-    wanted = stored_alone(sides.where("first <= last").join(shared, ["side", "half"]).groupBy("key").agg(
+    sides = kinds.select("piece", "one.key", F.posexplode(halves).alias("side", "of")).select("piece", "key", "side", "of.*").where("half != 0")
+    shared = sides.groupBy("piece", "side", "half").agg(F.count("*").alias("kinds")).where("kinds > 1").drop("kinds")
+    wanted = stored_alone(sides.where("first <= last").join(shared, ["piece", "side", "half"]).groupBy("key").agg(
         F.collect_list(F.struct(F.col("first").alias("start"), (F.col("last") - F.col("first") + length).cast("int").alias("size"))).alias("wanted")), "wanted-runs")
     named = docs.select("key", "text").join(wanted, "key").mapInPandas(_named(length), "name long, key long, start long")
     again = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")

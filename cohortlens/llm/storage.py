@@ -17,14 +17,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written as a table in the shared work folder and read back.
 
     Later jobs restart from the files, so a lost executor costs only its running tasks,
     and what Python or a generated id produced stays the same however often it is read.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -33,12 +33,12 @@ CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored_alone(df: DataFrame, name: str) -> DataFrame:
-    """``stored``, and what was shuffled for it is deleted at once, not when the driver next collects garbage."""
+    """``stored`` in less space, and what was shuffled for it is deleted at once, not when the driver next collects garbage."""
     conf = df.sparkSession.conf
     before = conf.get(CLEANUP, None)
     conf.set(CLEANUP, "true")
     try:
-        return stored(df, name)
+        return stored(df, name, compression="zstd")
     finally:
         conf.unset(CLEANUP) if before is None else conf.set(CLEANUP, before)
 
