@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import tensors as TS
 from cohortlens.plans import imaging as IM
+from cohortlens.plans.cohorts import cohort_union
 from tests.oracle import assert_same
 
 CASES = [
@@ -222,3 +223,28 @@ def test_scale_by_max_and_median_edges(spark):
     assert got[2]["s"] == [None, None] and got[2]["m"] == 0.0
     assert got[3]["s"] == [1.0] and got[3]["m"] == 5.0
     assert got[4]["s"] == [] and got[4]["m"] is None
+
+
+def test_mean_images_and_their_contrast(spark):
+    from cohortlens.operators.imaging import compare_means, mean_images
+
+    rows = [("A", 0, 0, [2, 1], [1, 3]), ("A", 0, 0, [2, 1], [3, 3]), ("A", 1, 0, [2, 1], [5, 0]), ("A", 0, 0, [1, 2], [9, 9]), ("B", 1, 0, [2, 1], [7, 7])]
+    slices = spark.createDataFrame(rows, "dataset string, label int, axis int, shape array<int>, data array<short>")
+    means = mean_images(slices, ["dataset", "label", "axis"])
+    got = {(r.dataset, r.label, tuple(r.shape)): (r.n, r.data) for r in means.collect()}
+    assert got == {("A", 0, (2, 1)): (2, [2.0, 3.0]), ("A", 1, (2, 1)): (1, [5.0, 0.0]), ("A", 0, (1, 2)): (1, [9.0, 9.0]), ("B", 1, (2, 1)): (1, [7.0, 7.0])}
+    r, = compare_means(means, ["dataset", "axis", "shape"]).collect()  # only one group has both labels in one shape
+    assert (r.dataset, r.healthy, r.impaired, r["diff"], r.max_abs_diff) == ("A", [2.0, 3.0], [5.0, 0.0], [3.0, -3.0], 3.0)
+
+
+def test_cohort_mean_images_equal_numpy(spark, medium):
+    slices = IM.slice_volumes(spark, medium, plane=5).toPandas()
+    labels = cohort_union(spark, medium).select("id", "dataset", "label").toPandas()
+    rows = slices.merge(labels, on=["id", "dataset"])
+    want = {k: (len(g), np.mean([np.asarray(d, float) for d in g["data"]], axis=0))
+            for k, g in rows.groupby(["dataset", "label", rows["shape"].map(tuple)])}
+    got = IM.mean_image(spark, medium, plane=5).collect()
+    assert len(got) == len(want)
+    for r in got:
+        n, mean = want[r.dataset, r.label, tuple(r.shape)]
+        assert r.n == n and np.allclose(r.data, mean)
