@@ -5,45 +5,68 @@ save, and one count set aside for the unseen, goes to words never seen there, in
 their probability after one word less and exactly normalised.
 
 Spark counts the sequences, adding up within tasks first, so a frequent word costs no task more
-than a rare one. Each distinct sequence gets its probability once, from shorter ones to longer
-ones, and is then joined to the places where texts have it; joins split frequent sequences.
+than a rare one. Sequences are dealt to a few parts by the words before the last, and stored that
+way. One part after another gets its probabilities, joined to the places where texts have them;
+joins split frequent sequences. Frequent words go by small numbers, which take little room.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.storage import documents, row_key, stored
+from cohortlens.llm.storage import documents, row_key, stored_alone
 
 DISCOUNTED = 5  # counts up to this are discounted
 CHUNK = 200_000  # tokens handed to Spark at once, or one text
+NUMBERED = 1 << 17  # as many of the most frequent words go by small numbers, all others by their hash
+PARTS = 4  # sequences are scored in as many parts, so that only one of them is shuffled at a time
 
 
 class _Words(dict):
-    """Hashes of words, each computed once."""
+    """Names of words, each computed once: their number where ``numbers`` has their hash, else the hash."""
+
+    def __init__(self, numbers: dict[int, int]):
+        self.numbers = numbers
 
     def __missing__(self, word: bytes) -> int:
         from xxhash import xxh64_intdigest
 
         if len(self) > 250_000:
             self.clear()
-        value = self[word] = xxh64_intdigest(word)
-        return value
+        name = int(np.uint64(xxh64_intdigest(word)).view("i8"))
+        name = self[word] = self.numbers.get(name, name)
+        return name
 
 
 START, END = b"\r", b"\n"  # no word has white space
 
 
-def _sequences(order: int):
+def _tokens(text: str) -> list[bytes]:
+    return [*text.encode().lower().split(), END]
+
+
+def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each word occurs in a batch."""
+    known = _Words({})
+    for batch in batches:
+        counts = Counter()
+        for text in batch["text"]:
+            counts.update(_tokens(text))
+        yield pd.DataFrame({"word": list(map(known.__getitem__, counts)), "n": list(counts.values())}, dtype="int64")
+
+
+def _sequences(order: int, frequent: np.ndarray):
     """Each token of each text with the ``order - 1`` words before it; ``w1`` is the token itself."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = _Words()
+        known = _Words({name: i for i, name in enumerate(frequent.tolist())})
         held, size = [], 0
 
         def flush() -> pd.DataFrame:
@@ -55,8 +78,8 @@ def _sequences(order: int):
 
         for batch in batches:
             for key, train, text in zip(batch["key"], batch["train"], batch["text"]):
-                words = [START] * (order - 1) + text.encode().lower().split() + [END]
-                held.append((key, train, np.fromiter(map(known.__getitem__, words), np.uint64, len(words)).view("i8")))
+                words = [START] * (order - 1) + _tokens(text)
+                held.append((key, train, np.fromiter(map(known.__getitem__, words), np.int64, len(words))))
                 size += len(words)
                 if size >= CHUNK:
                     yield flush()
@@ -81,27 +104,42 @@ def discounts(counts: list[int]) -> list[float]:
     return out
 
 
-def _probabilities(counts: DataFrame, words: list[str], n_events: int) -> DataFrame:
-    """Adds to each sequence of ``counts`` its last word's probability ``p`` after the others.
-
-    ``single`` is that word's probability by itself, ``known`` whether training has it.
-    """
-    if len(words) == 1:
-        p = (F.col("n") + 1) / F.lit(float(n_events))
-        return counts.select(*words, p.alias("p"), p.alias("single"), (F.col("n") > 0).cast("long").alias("known"))
-    context, rest = words[:-1], words[1:]
-    shorter = _probabilities(stored(counts.groupBy(*rest).agg(F.sum("n").alias("n")), "word-counts"), rest, n_events)
+def _kept(counts: DataFrame) -> Column:
+    """What discounting leaves of each count ``n``."""
     sizes = {r.n: r["count"] for r in counts.where(F.col("n").between(1, DISCOUNTED + 1)).groupBy("n").count().collect()}
     kept = F.col("n").cast("double")
     for r, d in enumerate(discounts([sizes.get(r, 0) for r in range(1, DISCOUNTED + 2)]), 1):
         kept = F.when(F.col("n") == r, F.lit(r * d)).otherwise(kept)
-    joined = counts.join(shorter, rest).withColumn("kept", kept)
-    after = joined.where("n > 0").groupBy(*context).agg(
-        (F.sum("n") + 1).alias("total"), (F.sum(F.col("n") - F.col("kept")) + 1).alias("saved"), F.sum("p").alias("mass"))
+    return kept
+
+
+def _backed_off(counts: DataFrame, kept: Column, shorter: DataFrame, words: list[str]) -> DataFrame:
+    """Each sequence of ``counts`` with its last word's probability ``p`` after the others.
+
+    ``shorter`` has the probabilities after one word less. All sequences with the same words before the last are needed.
+    """
+    context, rest = words[:-1], words[1:]
+    seen = counts.where("n > 0").withColumn("kept", kept)
+    after = stored_alone(seen.join(shorter, rest).groupBy(*context).agg(
+        (F.sum("n") + 1).alias("total"), (F.sum(F.col("n") - F.col("kept")) + 1).alias("saved"), F.sum("p").alias("mass")),
+        "word-contexts")
     # After words that training never saw together, the shorter sequence decides alone.
     weight = F.coalesce(F.col("saved") / F.col("total") / (1 - F.col("mass")), F.lit(1.0))
-    return joined.join(after, context, "left").select(
-        *words, F.when(F.col("n") > 0, F.col("kept") / F.col("total")).otherwise(weight * F.col("p")).alias("p"), "single", "known")
+    unseen = counts.where("n = 0").join(shorter, rest).join(after, context, "left")
+    return seen.join(after.select(*context, "total"), context).select(*words, (F.col("kept") / F.col("total")).alias("p")).union(
+        unseen.select(*words, (weight * F.col("p")).alias("p")))
+
+
+def _model(counts: DataFrame, words: list[str], n_events: int) -> DataFrame:
+    """The stored probabilities of all sequences of ``counts``."""
+    if len(words) == 1:
+        return stored_alone(counts.select(*words, ((F.col("n") + 1) / F.lit(float(n_events))).alias("p")), "word-model")
+    return stored_alone(_backed_off(counts, _kept(counts), _shorter(counts, words, n_events), words), "word-model")
+
+
+def _shorter(counts: DataFrame, words: list[str], n_events: int) -> DataFrame:
+    rest = words[1:]
+    return _model(stored_alone(counts.groupBy(*rest).agg(F.sum("n").alias("n")), "word-counts"), rest, n_events)
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2) -> DataFrame:
@@ -120,21 +158,38 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         F.coalesce(train, F.lit(False)).cast("long").alias("train")).withColumn("key", row_key("doc_id", "text"))
+    often = rows.select("text").mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = np.array([r.word for r in often.orderBy(F.desc("n"), "word").limit(NUMBERED).collect()], np.int64)
     tokens = rows.select("key", "train", "text").mapInPandas(
-        _sequences(order), "key long, train long, " + ", ".join(f"{w} long" for w in words))
-    counts = stored(tokens.groupBy(*words).agg(F.sum("train").alias("n")), "word-sequences")
-    single = counts.groupBy("w1").agg(F.sum("n").alias("n")).where("n > 0")
-    n_words, n_tokens = single.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    end = int(np.uint64(_Words()[END]).view("i8"))
-    name = F.xxhash64(*words).alias("name")
-    found = _probabilities(counts, words, n_tokens + n_words + 1).select(
-        name, F.log10("p").alias("score"), F.log10("single").alias("base_score"), "known", (F.col("w1") == end).cast("long").alias("ends"))
+        _sequences(order, frequent), "key long, train long, " + ", ".join(f"{w} long" for w in words))
+    part = F.pmod(F.xxhash64(*words[:-1]), F.lit(PARTS)).cast("int").alias("part")
+    tokens = stored_alone(tokens.select("*", part), "word-sequences", partitionBy="part")
+    counts = stored_alone(tokens.groupBy("part", *words).agg(F.sum("train").alias("n")), "sequence-counts", partitionBy="part")
+
+    single = stored_alone(counts.groupBy("w1").agg(F.sum("n").alias("n")), "word-counts")
+    n_words, n_tokens = single.where("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    n_events = n_tokens + n_words + 1
+    numbered = F.col("w1").between(0, NUMBERED - 1)
+    base = single.select("w1", F.log10((F.col("n") + 1) / F.lit(float(n_events))).alias("base_score"), (F.col("n") > 0).cast("long").alias("known"))
+    placed = tokens.select("key", "w1")
+    # Numbered words are a table of fixed size, so only the places of rare words are shuffled.
+    found = placed.where(numbered).join(F.broadcast(base.where(numbered)), "w1").union(
+        placed.where(~numbered).join(base.where(~numbered), "w1"))
+    end = _Words({name: i for i, name in enumerate(frequent.tolist())})[END]
     # Equal rows share a key; each has one end, which tells how many they are.
-    sums = tokens.select("key", name).join(found, "name").groupBy("key").agg(
-        F.sum("ends").alias("copies"), F.count("*").alias("n_tokens"), F.sum("known").alias("n_known"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
+    sums = found.groupBy("key").agg(
+        F.sum((F.col("w1") == end).cast("long")).alias("copies"), F.count("*").alias("n_tokens"),
+        F.sum("known").alias("n_known"), F.sum("base_score").alias("base_score"))
+
+    kept, shorter = _kept(counts), _shorter(counts, words, n_events)
+    scored = []
+    for i in range(PARTS):
+        p = _backed_off(counts.where(F.col("part") == i).drop("part"), kept, shorter, words)
+        places = tokens.where(F.col("part") == i).select("key", *words)
+        scored.append(stored_alone(places.join(p, words).groupBy("key").agg(F.sum(F.log10("p")).alias("score")), "text-scores"))
+    scores = reduce(DataFrame.union, scored).groupBy("key").agg(F.sum("score").alias("score"))
     each = lambda c: (F.col(c) / F.col("copies")).alias(c)
-    return rows.select("key", "doc_id", (F.col("train") == 0).alias("held_out")).join(sums, "key").select(
+    return rows.select("key", "doc_id", (F.col("train") == 0).alias("held_out")).join(sums.join(scores, "key"), "key").select(
         "doc_id", "held_out", each("n_tokens").cast("long").alias("n_tokens"), each("n_known").cast("long").alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"), each("base_score"), each("score"))
 

@@ -32,13 +32,13 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored_alone(df: DataFrame, name: str) -> DataFrame:
+def stored_alone(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``stored`` in less space, and what was shuffled for it is deleted at once, not when the driver next collects garbage."""
     conf = df.sparkSession.conf
     before = conf.get(CLEANUP, None)
     conf.set(CLEANUP, "true")
     try:
-        return stored(df, name, compression="zstd")
+        return stored(df, name, compression="zstd", **options)
     finally:
         conf.unset(CLEANUP) if before is None else conf.set(CLEANUP, before)
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.llm import katz
 from cohortlens.llm.katz import discounts, document_scores, score_texts
 
 
@@ -73,13 +74,44 @@ def test_odd_texts(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_no_task_gathers_a_frequent_word(spark):
+def test_no_task_gathers_a_frequent_word(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "b " * 50) for i in range(20)], "doc_id long, text string")
-    plan = score_texts(docs, F.lit(True))._jdf.queryExecution().toString()
+    plans, store = [], katz.stored_alone
+    monkeypatch.setattr(katz, "stored_alone", lambda df, *a, **k: plans.append(df) or store(df, *a, **k))
+    plans.append(score_texts(docs, F.lit(True)))
+    plan = "".join(df._jdf.queryExecution().toString() for df in plans)
     assert "HashAggregate" in plan and "InPandas" in plan
     assert "GroupsInPandas" not in plan
 
 
+def test_three_words_back_off_twice(spark, monkeypatch):
+    monkeypatch.setattr(katz, "NUMBERED", 3)  # most words go by their hash
+    rows = [(i, " ".join("abcdefgh"[(i * k * k + i // 3) % 8] for k in range(1 + i % 9))) for i in range(60)]
+    learned = [_tokens(text) for i, text in rows if i % 4]
+    counts = [Counter(tuple((["\r"] * n + t)[i:i + n + 1]) for t in learned for i in range(len(t))) for n in range(3)]
+    discount = []
+    for seen in counts:
+        sizes = Counter(seen.values())
+        discount.append(discounts([sizes[r] for r in range(1, 7)]))
+    n_events = sum(counts[0].values()) + len(counts[0]) + 1
+
+    def p(*words):
+        n = len(words) - 1
+        if n == 0:
+            return (counts[0][words] + 1) / n_events
+        after = {w: c for w, c in counts[n].items() if w[:-1] == words[:-1]}
+        kept = {w: (c * discount[n][c - 1] if c <= 5 else c) / (sum(after.values()) + 1) for w, c in after.items()}
+        if words in kept:
+            return kept[words]
+        return (1 - sum(kept.values())) / (1 - sum(p(*w[1:]) for w in after)) * p(*words[1:])
+
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 4 != 0, order=3).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        t = ["\r", "\r", *_tokens(dict(rows)[r.doc_id])]
+        assert r.score == pytest.approx(sum(math.log10(p(*t[i:i + 3])) for i in range(len(t) - 2)), rel=1e-9)
+
+
 def test_all_documents(spark, small):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{small}/documents.parquet").collect()]
     got = document_scores(spark, small).collect()
