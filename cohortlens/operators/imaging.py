@@ -165,20 +165,31 @@ def slice_volumes(volumes: DataFrame, axis: int, plane: int, keys=("id", "datase
     return named_tensor(v, shp, vals, *keys, F.lit(axis).alias("axis"), "plane")
 
 
-def view_slices(volumes: DataFrame, planes: tuple[int, int, int], keys=("id", "dataset")) -> DataFrame:
-    """One plane along each of the three axes, cut from every volume in a single pass.
+def cut_planes(volumes: DataFrame, keys: list[str], wanted: list[tuple[int, int, Column]], data_col: str = "data") -> DataFrame:
+    """Several planes of every volume, cut in a single pass over it.
 
-    Views that a volume is too small for give no row.
+    ``wanted`` has (axis, order, plane) of each; planes outside a volume give no row.
     """
     shape, views = F.col("shape"), []
-    for axis, plane in enumerate(planes):
-        shp, vals = TS.slice_plane(shape, F.col("data"), axis, F.lit(plane))
-        view = F.struct(F.lit(axis).alias("axis"), F.lit(plane).alias("plane"), shp.alias("shape"), vals.alias("data"))
-        views.append(F.when(F.lit(plane) < F.get(shape, axis), view))
+    for axis, order, plane in wanted:
+        shp, vals = TS.slice_plane(shape, F.col(data_col), axis, plane)
+        view = F.struct(F.lit(axis).alias("axis"), F.lit(order).alias("order"), plane.alias("plane"), shp.alias("shape"), vals.alias("data"))
+        views.append(F.when((plane >= 0) & (plane < F.get(shape, axis)), view))
     cut = volumes.filter(F.size("shape") == 3).select(*keys, F.explode(F.array(*views)).alias("view"))
     return cut.filter(F.col("view").isNotNull()).select(*keys, "view.*")
 
 
+def view_slices(
+    volumes: DataFrame, planes: tuple[int, int, int], keys=("id", "dataset"), n: int = 0, d: int = 1
+) -> DataFrame:
+    """One plane along each of the three axes, and ``n`` more on either side of it, ``d`` apart.
+
+    ``order`` is 0 for the plane itself. Planes that a volume is too small for give no row.
+    """
+    return cut_planes(volumes, list(keys), [
+        (axis, order, F.lit(plane + off)) for axis, plane in enumerate(planes) for order, off in enumerate(neighbour_offsets(n, d))])
+
+
 def neighbour_offsets(n: int, d: int) -> list[int]:
     """Offsets m, m+d, m-d, ..., m+Nd, m-Nd as a list of signed steps."""
     out = [0]
@@ -194,14 +205,8 @@ def neighbor_slices(
     ``order`` is the position in that list; planes outside the volume are skipped.
     ``shift`` adds a per-row plane offset."""
     centre = F.lit(m) if shift is None else F.lit(m) + shift
-    offs = F.array(*[F.lit(o) for o in neighbour_offsets(n, d)])
-    v = volumes.filter(F.size("shape") == 3).select("*", F.posexplode(offs).alias("order", "_off"))
-    v = v.withColumn("plane", centre + F.col("_off")).filter(
-        (F.col("plane") >= 0) & (F.col("plane") < F.get(F.col("shape"), axis))
-    )
-    shp, vals = TS.slice_plane(F.col("shape"), F.col(data_col), axis, F.col("plane"))
     rest = [c for c in volumes.columns if c not in ("shape", data_col, "normalized", "data")]
-    return named_tensor(v, shp, vals, *rest, F.lit(axis).alias("axis"), F.col("order").cast("int"), "plane")
+    return cut_planes(volumes, rest, [(axis, order, centre + off) for order, off in enumerate(neighbour_offsets(n, d))], data_col)
 
 
 def normalize_by_scope(images: DataFrame, scope_cols: list[str], constant: float | None = None) -> DataFrame:
@@ -276,7 +281,10 @@ def plane_previews(files: DataFrame, arrays: DataFrame, plane: str = "all") -> D
 
 
 def stage_images(files: DataFrame, arrays: DataFrame, encoding: str = "binary") -> DataFrame:
-    """Stage-labelled images from <split>/<class>/ folders, scaled to 0-1 and labelled by folder."""
+    """Stage-labelled images from <split>/<class>/ folders, scaled to 0-1 and labelled by folder.
+
+    ``encoding`` is "binary" (any dementia), "ordinal" (0 to 1), "one_hot" (an array with a 1 for the stage) or "stage" (its number).
+    """
     path = F.col("path")
     pattern = "^dementia_stages/(train|test)/(" + "|".join(STAGES) + ")/[^/]+$"
     imgs = files.filter(path.startswith("dementia_stages/") & path.rlike(pattern)).select(
@@ -290,6 +298,8 @@ def stage_images(files: DataFrame, arrays: DataFrame, encoding: str = "binary")
         label = (F.col("stage") > 0).cast("double")
     elif encoding == "ordinal":
         label = F.get(F.array(*[F.lit(x) for x in ORDINAL_STAGE_LABELS]), F.col("stage"))
+    elif encoding == "one_hot":
+        label = F.array(*[(F.col("stage") == i).cast("double") for i in range(len(STAGES))])
     else:
         label = F.col("stage").cast("double")
     j = imgs.join(arrays, "file_id")

@@ -15,8 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OUT_SCHEMA = "file_id bigint, shape array<int>, data array<double>"
-
 # Fixed alignment of brain-mask volumes: crop ranges per axis (inclusive ends),
 # then quarter turns as (count, axes) in order.
 FIXED_CROP = [(35, 210), (15, 190), (10, 217)]
@@ -87,28 +85,25 @@ def align_volume(vol: np.ndarray, first: tuple, second: tuple) -> np.ndarray | N
     return np.rot90(v, 1, (1, 2))
 
 
-def _emit(file_id, vol, normalize: bool):
-    if vol is None:
-        return None
-    vol = np.ascontiguousarray(vol)
-    flat = vol.reshape(-1)
-    if normalize:
-        m = flat.max() if flat.size else 0.0
-        flat = flat / m if m else np.full(flat.shape, np.nan)
-    return file_id, np.asarray(vol.shape, dtype=np.int32), flat
-
-
-def _map_volumes(df: DataFrame, fn, normalize: bool) -> DataFrame:
+def _map_volumes(df: DataFrame, fn, normalize: bool, keys: tuple[str, ...] = ("file_id",)) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = []
-            for fid, shape, data in zip(b["file_id"], b["shape"], b["data"]):
-                r = _emit(fid, fn(to_volume(shape, data)), normalize)
-                if r is not None:
-                    out.append(r)
-            yield pd.DataFrame(out, columns=["file_id", "shape", "data"])
-
-    res = df.select("file_id", "shape", "data").mapInPandas(run, OUT_SCHEMA)
+            kept, shapes, cells = [], [], []
+            for i, (shape, data) in enumerate(zip(b["shape"], b["data"])):
+                vol = fn(to_volume(shape, data))
+                if vol is None:
+                    continue
+                flat = np.ascontiguousarray(vol).reshape(-1)
+                if normalize:
+                    m = flat.max() if flat.size else 0.0
+                    flat = flat / m if m else np.full(flat.shape, np.nan)
+                kept.append(i)
+                shapes.append(np.asarray(vol.shape, dtype=np.int32))
+                cells.append(flat)
+            yield b[list(keys)].iloc[kept].assign(shape=pd.Series(shapes, dtype=object).to_numpy(), data=pd.Series(cells, dtype=object).to_numpy())
+
+    names = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.select(*keys).schema)
+    res = df.select(*keys, "shape", "data").mapInPandas(run, f"{names}, shape array<int>, data array<double>")
     if normalize:
         # NaN marks cells of an all-zero volume: they are null in the result.
         res = res.withColumn("data", F.transform("data", lambda x: F.nanvl(x, F.lit(None).cast("double"))))
@@ -131,6 +126,6 @@ def fixed_align(volumes: DataFrame, crop=FIXED_CROP, turns=FIXED_TURNS) -> DataF
     return _map_volumes(three_d(volumes), lambda v: fixed_align_volume(v, crop, turns), normalize=True)
 
 
-def align_volumes(volumes: DataFrame, first: tuple, second: tuple) -> DataFrame:
+def align_volumes(volumes: DataFrame, first: tuple, second: tuple, keys: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """Turns and two centroid crops that bring brain masks to the masked-volume frame."""
-    return _map_volumes(three_d(volumes), lambda v: align_volume(v, first, second), normalize=False)
+    return _map_volumes(three_d(volumes), lambda v: align_volume(v, first, second), normalize=False, keys=keys)

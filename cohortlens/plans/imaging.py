@@ -212,7 +212,7 @@ def segment_tissue(
     spark: SparkSession, data_dir: str, classes: int = 3, beta: float = 0.1, planes: tuple = PLANES
 ) -> DataFrame:
     """Background and three tissue classes for every cohort slice of the three views."""
-    slices = I.view_slices(_volumes(spark, data_dir), planes)
+    slices = I.view_slices(_volumes(spark, data_dir), planes).drop("order")
     return segment_slices(slices, ["id", "dataset", "axis"], classes, beta)
 
 
@@ -249,73 +249,88 @@ def image_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 ADNI_AXIS2_SHIFT = 15
 
 
-def _cohort_slice_rows(spark, data_dir, source, axis, m, d, n, ids=None):
-    vols = _volumes(spark, data_dir)
-    if source != "both":
-        vols = vols.filter(F.col("dataset") == source)
-    if ids is not None:
-        vols = vols.join(ids.select("id", "dataset").distinct(), ["id", "dataset"], "left_semi")
-    shift = F.when((F.col("dataset") == "ADNI") & F.lit(axis == 2), F.lit(ADNI_AXIS2_SHIFT)).otherwise(F.lit(0))
-    sl = I.neighbor_slices(vols.select("id", "dataset", "shape", "data"), axis, m, d, n, shift=shift)
-    return I.normalize_by_scope(sl, ["dataset"])
+def _slice_source(spark, data_dir, kind: str, align: tuple | None) -> DataFrame:
+    """Volumes to cut cohort slices from: the chosen ones, or with kind "segmented" the tissue classes of sessions.
+
+    ``align`` holds the two centroid crops that turn brain masks to the frame of the session volumes.
+    """
+    if kind == "segmented":
+        files = file_catalog(spark, data_dir).filter("kind = 'segmented'").select("id", F.lit("OASIS").alias("dataset"), "file_id")
+        return I.volume_rows(files, _arrays(spark, data_dir)).select("id", "dataset", "shape", "data")
+    volumes = _volumes(spark, data_dir).select("id", "dataset", "shape", "data")
+    if align is None:
+        return volumes
+    masks = VO.align_volumes(volumes.filter("dataset = 'ADNI'"), *align, keys=("id", "dataset"))
+    return volumes.filter("dataset <> 'ADNI'").unionByName(masks)
 
 
 def cohort_slices(
     spark: SparkSession, data_dir: str, source: str = "both", axis: int = 0, m: int = 95,
     d: int = 1, n: int = 0, ids: DataFrame | None = None, missing_out: str | None = None,
+    kind: str = "masked", align: tuple | None = None,
 ) -> DataFrame:
     """Normalized neighbouring slices of cohort ids (all cohort ids unless ``ids`` is
     given), each source scaled by its own stack maximum.
 
+    ``kind`` "segmented" cuts the tissue classes of the sessions instead. With ``align``, such as
+    ``(ALIGN_FIRST, ALIGN_SECOND)``, brain masks are first turned and cropped to the sessions' frame.
     Requested ids that have no volume are reported as CSV to ``missing_out``
     (default: the output folder).
     """
     requested = ids if ids is not None else cohort_union(spark, data_dir).select("id", "dataset")
+    volumes = _slice_source(spark, data_dir, kind, align)
     if source != "both":
-        requested = requested.filter(F.col("dataset") == source)
-    out = _cohort_slice_rows(spark, data_dir, source, axis, m, d, n, requested)
-    have = _volumes(spark, data_dir).select("id", "dataset")
+        requested, volumes = (df.filter(F.col("dataset") == source) for df in (requested, volumes))
+    volumes = volumes.join(requested.select("id", "dataset").distinct(), ["id", "dataset"], "left_semi")
+    shift = F.when((F.col("dataset") == "ADNI") & F.lit(axis == 2), F.lit(ADNI_AXIS2_SHIFT)).otherwise(F.lit(0))
+    out = I.normalize_by_scope(I.neighbor_slices(volumes, axis, m, d, n, shift=shift), ["dataset"])
+    have = volumes.select("id", "dataset") if kind == "segmented" else _volumes(spark, data_dir).select("id", "dataset")
     write_csv(requested.join(have, ["id", "dataset"], "left_anti"), missing_out or output_path(spark, "cohort_slices_missing"))
     return out.select("id", "dataset", "axis", "order", "plane", "shape", "data")
 
 
 def image_views(
-    spark: SparkSession, data_dir: str, segmented: bool = False, seed: int = 42, planes: tuple = PLANES, channels: int = 3
+    spark: SparkSession, data_dir: str, segmented: bool = False, seed: int = 42, planes: tuple = PLANES, channels: int = 3,
+    n: int = 0, d: int = 1,
 ) -> DataFrame:
     """Labelled train and test tensors of three views per cohort id.
 
     The three slices of a volume are cut in one pass over the voxels and stored; labels,
     splits and maxima are attached to the slices, so no volume is moved for them. Slices are
     normalized per (source, split, axis) and become ``channels`` identical channels, or with
-    ``segmented`` three tissue masks.
+    ``segmented`` three tissue masks. Train ids also get ``n`` planes on either side, ``d`` apart;
+    the result then tells planes apart by ``order``, 0 for the view's own.
     """
-    slices = I.view_slices(_volumes(spark, data_dir), planes).drop("plane")
-    slices = cut_lineage(slices.join(_split_labels(spark, data_dir, seed), ["id", "dataset"]))
+    keys = ["id", "dataset", "axis", "order"]
+    slices = I.view_slices(_volumes(spark, data_dir), planes, n=n, d=d).drop("plane")
+    slices = slices.join(_split_labels(spark, data_dir, seed), ["id", "dataset"])
+    slices = cut_lineage(slices.filter((F.col("order") == 0) | (F.col("split") == "train")))
     slices = I.normalize_by_scope(slices, ["dataset", "split", "axis"])
     if segmented:
-        seg = segment_slices(slices, ["id", "dataset", "axis"])
-        slices = slices.drop("shape", "data").join(seg, ["id", "dataset", "axis"])
+        slices = slices.drop("shape", "data").join(segment_slices(slices, keys), keys)
         shp, vals = TS.class_masks(F.col("shape"), F.col("labels"))
-        return slices.select("id", "dataset", "split", "axis", "label", shp.alias("shape"), TS.as_double(vals).alias("data"))
-    shp, vals = TS.repeat_channels(F.col("shape"), F.col("data"), channels)
-    return slices.select("id", "dataset", "split", "axis", "label", shp.alias("shape"), vals.alias("data"))
+    else:
+        shp, vals = TS.repeat_channels(F.col("shape"), F.col("data"), channels)
+    order = ["order"] if n else []
+    return slices.select("id", "dataset", "split", "axis", *order, "label", shp.alias("shape"), TS.as_double(vals).alias("data"))
 
 
 def image_dataset(
     spark: SparkSession, data_dir: str, segmented: bool = False, out: str | None = None, seed: int = 42,
-    planes: tuple = PLANES,
+    planes: tuple = PLANES, n: int = 0, d: int = 1,
 ) -> DataFrame:
     """Labelled train and test tensors of three views per cohort id, written.
 
     Under ``out`` (default: the output folder): the tensors partitioned by split and
     axis, the test ids with their labels as headered CSV without an index column,
-    and the cohort ids without a volume. Returns the tensors as stored.
+    and the cohort ids without a volume. Returns the tensors as stored. ``n`` and ``d``
+    add neighbouring planes of train ids, as in ``image_views``.
     """
     out = out or output_path(spark, "image_dataset")
-    ds = image_views(spark, data_dir, segmented, seed, planes)
+    ds = image_views(spark, data_dir, segmented, seed, planes, n=n, d=d)
     write_table(ds, f"{out}/tensors", partition_by=["split", "axis"])
     stored = spark.read.schema(ds.schema).parquet(f"{out}/tensors").select(
-        "id", "dataset", "split", "axis", "label", "shape", "data")
+        "id", "dataset", "split", "axis", *(["order"] if n else []), "label", "shape", "data")
     write_csv(stored.filter(F.col("split") == "test").select("id", "dataset", "label").distinct(), f"{out}/test_ids")
     vols = _volumes(spark, data_dir).select("id", "dataset")
     write_csv(_split_labels(spark, data_dir, seed).join(vols, ["id", "dataset"], "left_anti"), f"{out}/missing")

@@ -166,18 +166,76 @@ def test_neighbour_order():
     assert [3 + o for o in neighbour_offsets(2, 1)] == [3, 4, 2, 5, 1]
 
 
-def test_volume_transforms_match_numpy(spark):
+def test_aligned_volumes_hold_the_right_cells(spark):
     from cohortlens.operators import volumes as VO
 
-    vol = _coded_volume((40, 40, 40)) + 1
+    vol = _coded_volume() + 1  # every cell tells where it was; no two sides are equal
+    # Both ways of aligning swap the last two axes and reverse what was the second.
+    want = vol[1:4, :5, :4].transpose(0, 2, 1)[:, :, ::-1]
     df = _tensor_df(spark, [vol])
-    got = VO.fixed_align(df, crop=[(3, 30), (5, 20), (2, 35)]).first()
-    want = VO.fixed_align_volume(vol, [(3, 30), (5, 20), (2, 35)])
-    want = want / want.max()
-    assert list(got["shape"]) == list(want.shape)
-    assert np.allclose(got["data"], want.reshape(-1))
-    # Four quarter turns on any pair of axes are the identity.
-    assert np.array_equal(np.rot90(vol, 4, (0, 2)), vol)
+    got, = _arrays_by(VO.align_volumes(df, (3, 3, 4, 1, 2), (0, 5, 1)), "file_id").values()
+    assert np.array_equal(got, want)
+    got, = _arrays_by(VO.fixed_align(df, crop=[(1, 3), (0, 4), (0, 3)]), "file_id").values()
+    assert got.shape == want.shape and np.allclose(got.astype(float), want / want.max())
+    empty = _tensor_df(spark, [np.zeros((5, 7, 6))])
+    assert VO.align_volumes(empty, (3, 3, 4, 1, 2), (0, 5, 1)).count() == 0
+
+
+def test_cohort_slices_scale_each_source(spark, small, tmp_path):
+    volumes = _arrays_by(IM.volume_ingest(spark, small), "id", "dataset")
+    missing = str(tmp_path / "missing")
+    got = _arrays_by(IM.cohort_slices(spark, small, m=4, d=2, n=1, missing_out=missing), "id", "dataset", "order", "plane")
+    assert got.keys() == {(*key, order, plane) for key in volumes for order, plane in enumerate([4, 6, 2])}
+    top = {source: max(v[[4, 6, 2]].max() for (_, s), v in volumes.items() if s == source) for source in ("OASIS", "ADNI")}
+    for (i, source, _, plane), cells in got.items():
+        assert np.allclose(cells.astype(float), volumes[i, source][plane].astype(float) / top[source])
+    cohort = {(r.id, r.dataset) for r in cohort_union(spark, small).collect()}
+    assert {(r.id, r.dataset) for r in spark.read.csv(missing, header=True).collect()} == cohort - volumes.keys()
+
+
+def test_cohort_slices_of_aligned_and_segmented_volumes(spark, small):
+    from cohortlens.operators.volumes import align_volume
+
+    crops = (8, 8, 10, 4, 5), (6, 8, 4)
+    volumes = _arrays_by(IM.volume_ingest(spark, small), "id", "dataset")
+    turned = {k: align_volume(v.astype(float), *crops) for k, v in volumes.items() if k[1] == "ADNI"}
+    turned = {k: v[3] for k, v in turned.items() if v is not None}
+    got = _arrays_by(IM.cohort_slices(spark, small, "ADNI", m=3, align=crops), "id", "dataset")
+    assert got.keys() == turned.keys() and turned
+    top = max(v.max() for v in turned.values())
+    assert all(np.allclose(got[k].astype(float), v / top) for k, v in turned.items())
+    classes = IM.cohort_slices(spark, small, m=5, kind="segmented").collect()
+    assert classes and {r.dataset for r in classes} == {"OASIS"}
+    assert {round(3 * x, 6) for r in classes for x in r["data"]} <= {0, 1, 2, 3}
+
+
+def test_training_views_can_have_neighbours(spark, small):
+    plain = _arrays_by(IM.image_views(spark, small, planes=(4, 6, 3)), "id", "dataset", "split", "axis")
+    more = IM.image_views(spark, small, planes=(4, 6, 3), n=1, d=2).select("id", "dataset", "split", "axis", "order").collect()
+    want = {(*key, order) for key in plain for order in (range(3) if key[2] == "train" else [0])}
+    assert len(more) == len(want) and {tuple(r) for r in more} == want
+
+
+def test_stage_labels_as_indicators(spark, small):
+    stages = {r.file_id: r.stage for r in IM.labelled_folder_ingest(spark, small).collect()}
+    for r in IM.labelled_folder_ingest(spark, small, "one_hot").collect():
+        assert r.label == [float(i == stages[r.file_id]) for i in range(4)]
+
+
+def test_ranked_images_show_both_ends(spark, small):
+    from cohortlens.plans.evaluation import current_scores
+
+    slices = _arrays_by(IM.slice_volumes(spark, small, 0, 4), "id", "dataset")
+    scores = [(r.prob, r.id, r.dataset) for r in current_scores(spark, small).collect() if r.model == "cnn_three_view" and r.prob is not None]
+    want = {}
+    for end, sign in (("top", -1), ("bottom", 1)):
+        for rank, (prob, i, source) in enumerate(sorted(scores, key=lambda s: (sign * s[0], s[1]))[:5]):
+            if (i, source) in slices:
+                want[end, rank, i] = prob, slices[i, source]
+    got = {(r.end, r["rank"], r.id): r for r in IM.ranked_images(spark, small, k=5, plane=4).collect()}
+    assert got.keys() == want.keys() and want
+    for key, (prob, cells) in want.items():
+        assert got[key].prob == prob and np.array_equal(np.reshape(got[key]["data"], got[key]["shape"]), cells)
 
 
 def test_centroid_crop_clamps(spark):
