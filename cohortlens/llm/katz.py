@@ -164,7 +164,9 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         _sequences(order, frequent), "key long, train long, " + ", ".join(f"{w} long" for w in words))
     part = F.pmod(F.xxhash64(*words[:-1]), F.lit(PARTS)).cast("int").alias("part")
     tokens = stored_alone(tokens.select("*", part), "word-sequences", partitionBy="part")
-    counts = stored_alone(tokens.groupBy("part", *words).agg(F.sum("train").alias("n")), "sequence-counts", partitionBy="part")
+    in_parts = [tokens.where(F.col("part") == i).select("key", "train", *words) for i in range(PARTS)]
+    counted = [stored_alone(t.groupBy(*words).agg(F.sum("train").alias("n")), "sequence-counts") for t in in_parts]
+    counts = reduce(DataFrame.union, counted)
 
     single = stored_alone(counts.groupBy("w1").agg(F.sum("n").alias("n")), "word-counts")
     n_words, n_tokens = single.where("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -183,10 +185,9 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
 
     kept, shorter = _kept(counts), _shorter(counts, words, n_events)
     scored = []
-    for i in range(PARTS):
-        p = _backed_off(counts.where(F.col("part") == i).drop("part"), kept, shorter, words)
-        places = tokens.where(F.col("part") == i).select("key", *words)
-        scored.append(stored_alone(places.join(p, words).groupBy("key").agg(F.sum(F.log10("p")).alias("score")), "text-scores"))
+    for places, n in zip(in_parts, counted):
+        p = _backed_off(n, kept, shorter, words)
+        scored.append(stored_alone(places.drop("train").join(p, words).groupBy("key").agg(F.sum(F.log10("p")).alias("score")), "text-scores"))
     scores = reduce(DataFrame.union, scored).groupBy("key").agg(F.sum("score").alias("score"))
     each = lambda c: (F.col(c) / F.col("copies")).alias(c)
     return rows.select("key", "doc_id", (F.col("train") == 0).alias("held_out")).join(sums.join(scores, "key"), "key").select(
