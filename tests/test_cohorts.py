@@ -61,6 +61,14 @@ def test_upserting_again_changes_nothing(spark, medium, tmp_path):
     assert (report["inserted"], report["updated"]) == ("0", "0")
 
 
+def test_upsert_works_its_result_out_once(spark, small, tmp_path):
+    """The report and the result come from the same stored rows."""
+    got = P.visit_upsert(spark, small, table=str(tmp_path / "visits"), report_out=str(tmp_path / "report"))
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    report = spark.read.option("header", True).csv(str(tmp_path / "report")).first()
+    assert [got.filter(f"action = '{a}'").count() for a in ("inserted", "updated")] == [int(report["inserted"]), int(report["updated"])]
+
+
 def test_session_rules(spark):
     from cohortlens.operators.cohort import clean_sessions
     from cohortlens.sources.tables import SCHEMAS
