@@ -61,12 +61,22 @@ def test_upserting_again_changes_nothing(spark, medium, tmp_path):
     assert (report["inserted"], report["updated"]) == ("0", "0")
 
 
-def test_upsert_works_its_result_out_once(spark, small, tmp_path):
+def test_upsert_works_its_result_out_once(spark, tmp_path):
     """The report and the result come from the same stored rows."""
-    got = P.visit_upsert(spark, small, table=str(tmp_path / "visits"), report_out=str(tmp_path / "report"))
+    from datetime import datetime
+
+    from cohortlens.sources.tables import SCHEMAS
+
+    schema, old, new = SCHEMAS["clinical_visits"], datetime(2014, 1, 1), datetime(2016, 1, 1)
+    visits = [(1, old), (1, old), (2, old), (2, new), (3, new), (None, old)]
+    rows = [tuple({"rid": rid, "viscode": "bl", "update_stamp": stamp}.get(c) for c in schema.names) for rid, stamp in visits]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "clinical_visits.parquet"))
+    got = P.visit_upsert(spark, str(tmp_path), table=str(tmp_path / "visits"), report_out=str(tmp_path / "report"))
     assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
     report = spark.read.option("header", True).csv(str(tmp_path / "report")).first()
-    assert [got.filter(f"action = '{a}'").count() for a in ("inserted", "updated")] == [int(report["inserted"]), int(report["updated"])]
+    assert (report["inserted"], report["updated"]) == ("1", "1")
+    assert {r.rid: (r.action, r.versions) for r in got.collect()} == {
+        1: ("unchanged", 1), 2: ("updated", 2), 3: ("inserted", 1), None: ("unchanged", 1)}
 
 
 def test_session_rules(spark):
