@@ -84,6 +84,28 @@ def test_no_task_gathers_a_frequent_word(spark, monkeypatch):
     assert "GroupsInPandas" not in plan
 
 
+def test_frequent_words_take_no_row_each(spark, monkeypatch):
+    rows, store = [], katz.stored_alone
+
+    def counted(df, *args, **options):
+        table = store(df, *args, **options)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(katz, "stored_alone", counted)
+    docs = spark.createDataFrame([(i, "a b " * 2000) for i in range(10)], "doc_id long, text string")
+    assert sum(r.n_tokens for r in score_texts(docs, F.lit(True)).collect()) == 40_010
+    assert sum(rows) < 1000
+
+
+def test_many_blocks_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(katz, "CHUNK", 40)
+    monkeypatch.setattr(katz, "BUCKET", 20)
+    rows = [(i, " ".join("abcdefghijkl"[(i * k + k * k // 3) % (3 + i % 10)] for k in range(i % 13))) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    _check(score_texts(docs, F.col("doc_id") % 4 != 0).collect(), rows, lambda i: i % 4 == 0)
+
+
 def test_three_words_back_off_twice(spark, monkeypatch):
     monkeypatch.setattr(katz, "NUMBERED", 3)  # most words go by their hash
     rows = [(i, " ".join("abcdefgh"[(i * k * k + i // 3) % 8] for k in range(1 + i % 9))) for i in range(60)]
